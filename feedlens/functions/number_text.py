@@ -8,10 +8,13 @@ only on aggregated rows, so it runs on a handful of values per task.
 
 from __future__ import annotations
 
+import sys
+
 import math
 from decimal import Decimal
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,3 +43,7 @@ def java_double_text(x: float) -> str:
 def java_double_text_udf(values: pd.Series) -> pd.Series:
     """Arrow hands NULL doubles over as NaN; callers pass non-NULL totals only."""
     return values.astype("float64").map(java_double_text)
+
+
+# Ship this module's code with the UDF so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

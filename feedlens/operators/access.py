@@ -213,7 +213,7 @@ def ip_request_histogram(requests: DataFrame) -> DataFrame:
     the bit length of the count.
     """
     per_ip = requests.groupBy("ip").agg(F.count(F.lit(1)).alias("_n"))
-    band = F.shiftleft(F.lit(1).cast("bigint"), F.length(F.bin("_n")) - 1)
+    band = F.expr("shiftleft(1L, length(bin(_n)) - 1)")
     return per_ip.groupBy(band.alias("band_low")).agg(
         F.count(F.lit(1)).alias("clients"), F.sum("_n").alias("requests")
     )

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.operators import access as ops
-from feedlens.sources.tables import access_feed
+from feedlens.operators import clients, sketches, traffic
+from feedlens.sources.tables import access_feed, client_labels
 
 
 def access_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,3 +87,55 @@ def sample_requests_by_status(spark: SparkSession, folder: str, fraction: float
 
 def top_ips_per_day(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     return ops.top_ips_per_day(timed_requests(spark, folder), n)
+
+
+def request_stats_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return traffic.request_stats_by_day(timed_requests(spark, folder))
+
+
+def requests_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return traffic.requests_per_hour(timed_requests(spark, folder))
+
+
+def error_rate_per_minute(spark: SparkSession, folder: str) -> DataFrame:
+    return traffic.error_rate_per_minute(timed_requests(spark, folder))
+
+
+def error_spike_minutes(spark: SparkSession, folder: str) -> DataFrame:
+    return traffic.error_spike_minutes(timed_requests(spark, folder))
+
+
+def late_arrivals(spark: SparkSession, folder: str, threshold_seconds: int = 3600) -> DataFrame:
+    return traffic.late_arrivals(timed_requests(spark, folder, keep=("ingest_ts",)), threshold_seconds)
+
+
+def distinct_clients_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    return traffic.distinct_clients_per_day(timed_requests(spark, folder))
+
+
+def approx_distinct_clients_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    return traffic.approx_distinct_clients_per_day(timed_requests(spark, folder))
+
+
+def new_clients_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    return traffic.new_clients_per_day(timed_requests(spark, folder))
+
+
+def client_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return clients.client_activity(timed_requests(spark, folder))
+
+
+def latest_client_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return clients.latest_client_labels(client_labels(spark, folder))
+
+
+def bot_traffic_share(spark: SparkSession, folder: str) -> DataFrame:
+    return clients.bot_traffic_share(timed_requests(spark, folder), client_labels(spark, folder))
+
+
+def approx_top_resources(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_top_resources(requests(spark, folder))
+
+
+def response_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.response_size_quantiles(requests(spark, folder))

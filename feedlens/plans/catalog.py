@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.plans import access_jobs, sales_jobs
+from feedlens.plans import access_jobs, quality_jobs, reports, sales_jobs
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -45,4 +45,34 @@ JOBS: dict[str, Job] = {
     "user_agent_counts": access_jobs.user_agent_counts,
     "sample_requests_by_status": access_jobs.sample_requests_by_status,
     "top_ips_per_day": access_jobs.top_ips_per_day,
+    "request_stats_by_day": access_jobs.request_stats_by_day,
+    "requests_per_hour": access_jobs.requests_per_hour,
+    "error_rate_per_minute": access_jobs.error_rate_per_minute,
+    "error_spike_minutes": access_jobs.error_spike_minutes,
+    "late_arrivals": access_jobs.late_arrivals,
+    "distinct_clients_per_day": access_jobs.distinct_clients_per_day,
+    "approx_distinct_clients_per_day": access_jobs.approx_distinct_clients_per_day,
+    "new_clients_per_day": access_jobs.new_clients_per_day,
+    "client_activity": access_jobs.client_activity,
+    "latest_client_labels": access_jobs.latest_client_labels,
+    "bot_traffic_share": access_jobs.bot_traffic_share,
+    "approx_top_resources": access_jobs.approx_top_resources,
+    "response_size_quantiles": access_jobs.response_size_quantiles,
+    "sales_line_audit": quality_jobs.sales_line_audit,
+    "sales_rejects": quality_jobs.sales_rejects,
+    "city_name_variants": quality_jobs.city_name_variants,
+    "sales_by_city_folded": quality_jobs.sales_by_city_folded,
+    "sales_file_redeliveries": quality_jobs.sales_file_redeliveries,
+    "sales_by_city_year_deduplicated": quality_jobs.sales_by_city_year_deduplicated,
+    "access_line_audit": quality_jobs.access_line_audit,
+    "access_rejects": quality_jobs.access_rejects,
+    "access_dedup": quality_jobs.access_dedup,
+    "request_stats_deduplicated": quality_jobs.request_stats_deduplicated,
+    "host_error_rates": quality_jobs.host_error_rates,
+    "read_text_lines": reports.read_text_lines,
+    "city_sales_report": reports.city_sales_report,
+    "city_year_sales_report": reports.city_year_sales_report,
+    "city_year_totals_export": reports.city_year_totals_export,
+    "access_log_report": reports.access_log_report,
+    "access_partitioned_export": reports.access_partitioned_export,
 }

@@ -41,3 +41,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+def write_table(df, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None):
+    """Write ``df`` as a Parquet table folder and return the table read back from it.
+
+    The default mode refuses to write into an existing folder; reading back means callers get
+    exactly what was stored, and later steps start from the written table rather than the lineage
+    that produced it.
+    """
+    writer = df.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.parquet(path).select(*df.columns)
