@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.operators import access as ops
-from feedlens.operators import clients, sketches, traffic
+from feedlens.operators import clients, graph, sessions, sketches, traffic
 from feedlens.sources.tables import access_feed, client_labels
 
 
@@ -139,3 +139,15 @@ def approx_top_resources(spark: SparkSession, folder: str) -> DataFrame:
 
 def response_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.response_size_quantiles(requests(spark, folder))
+
+
+def sessionize_clients(spark: SparkSession, folder: str, gap_seconds: int = 1800) -> DataFrame:
+    return sessions.sessionize_clients(timed_requests(spark, folder), gap_seconds)
+
+
+def resource_transitions(spark: SparkSession, folder: str, gap_seconds: int = 1800) -> DataFrame:
+    return sessions.resource_transitions(timed_requests(spark, folder), gap_seconds)
+
+
+def resource_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.resource_rank(sessions.resource_transitions(timed_requests(spark, folder)))

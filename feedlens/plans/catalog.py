@@ -45,6 +45,9 @@ JOBS: dict[str, Job] = {
     "user_agent_counts": access_jobs.user_agent_counts,
     "sample_requests_by_status": access_jobs.sample_requests_by_status,
     "top_ips_per_day": access_jobs.top_ips_per_day,
+    "sessionize_clients": access_jobs.sessionize_clients,
+    "resource_transitions": access_jobs.resource_transitions,
+    "resource_rank": access_jobs.resource_rank,
     "request_stats_by_day": access_jobs.request_stats_by_day,
     "requests_per_hour": access_jobs.requests_per_hour,
     "error_rate_per_minute": access_jobs.error_rate_per_minute,

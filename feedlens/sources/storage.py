@@ -55,3 +55,13 @@ def write_table(df, path: str, mode: str = "errorifexists", partition_by: list[s
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path).select(*df.columns)
+
+
+def materialize(df):
+    """Checkpoint ``df`` to the session's checkpoint directory and return the checkpointed copy.
+
+    Eager, reliable checkpointing runs the plan once and writes it in a second job that reuses the
+    first job's shuffle output, so only the last stage is recomputed; the result no longer depends
+    on the lineage (or on executors that may be lost).
+    """
+    return df.checkpoint(eager=True)
