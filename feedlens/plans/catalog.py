@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.plans import access_jobs, quality_jobs, reports, sales_jobs
+from feedlens.streaming import jobs as stream_jobs
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -78,4 +79,14 @@ JOBS: dict[str, Job] = {
     "city_year_totals_export": reports.city_year_totals_export,
     "access_log_report": reports.access_log_report,
     "access_partitioned_export": reports.access_partitioned_export,
+    "stream_sales_city_totals": stream_jobs.stream_sales_city_totals,
+    "stream_sales_city_year_totals": stream_jobs.stream_sales_city_year_totals,
+    "stream_sales_rejects": stream_jobs.stream_sales_rejects,
+    "stream_request_stats": stream_jobs.stream_request_stats,
+    "stream_status_counts": stream_jobs.stream_status_counts,
+    "stream_top_resources": stream_jobs.stream_top_resources,
+    "stream_access_ingest": stream_jobs.stream_access_ingest,
+    "stream_hourly_traffic": stream_jobs.stream_hourly_traffic,
+    "stream_error_rate_windows": stream_jobs.stream_error_rate_windows,
+    "stream_client_sessions": stream_jobs.stream_client_sessions,
 }
