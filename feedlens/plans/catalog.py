@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.plans import access_jobs, quality_jobs, reports, sales_jobs
+from feedlens.plans import access_jobs, incremental, quality_jobs, reports, sales_jobs
 from feedlens.streaming import jobs as stream_jobs
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -79,6 +79,8 @@ JOBS: dict[str, Job] = {
     "city_year_totals_export": reports.city_year_totals_export,
     "access_log_report": reports.access_log_report,
     "access_partitioned_export": reports.access_partitioned_export,
+    "sales_incremental_ingest": incremental.sales_incremental_ingest,
+    "sales_totals_upsert": incremental.sales_totals_upsert,
     "stream_sales_city_totals": stream_jobs.stream_sales_city_totals,
     "stream_sales_city_year_totals": stream_jobs.stream_sales_city_year_totals,
     "stream_sales_rejects": stream_jobs.stream_sales_rejects,
