@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.operators import access as ops
-from feedlens.operators import clients, graph, sessions, sketches, traffic
+from feedlens.operators import clients, graph, models, sessions, sketches, traffic
 from feedlens.sources.tables import access_feed, client_labels
 
 
@@ -151,3 +151,12 @@ def resource_transitions(spark: SparkSession, folder: str, gap_seconds: int = 18
 
 def resource_rank(spark: SparkSession, folder: str) -> DataFrame:
     return graph.resource_rank(sessions.resource_transitions(timed_requests(spark, folder)))
+
+
+def bot_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    parsed = ops.parse_access_log(access_lines(spark, folder), with_rest=True)
+    return models.bot_classifier(parsed, client_labels(spark, folder))
+
+
+def client_clusters(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    return models.client_clusters(ops.parse_access_log(access_lines(spark, folder), with_rest=True), k)

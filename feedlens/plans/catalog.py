@@ -49,6 +49,8 @@ JOBS: dict[str, Job] = {
     "sessionize_clients": access_jobs.sessionize_clients,
     "resource_transitions": access_jobs.resource_transitions,
     "resource_rank": access_jobs.resource_rank,
+    "bot_classifier": access_jobs.bot_classifier,
+    "client_clusters": access_jobs.client_clusters,
     "request_stats_by_day": access_jobs.request_stats_by_day,
     "requests_per_hour": access_jobs.requests_per_hour,
     "error_rate_per_minute": access_jobs.error_rate_per_minute,
