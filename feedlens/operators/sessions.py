@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.timeparts import MICROS_PER_SECOND
 from feedlens.operators.access import is_error, resource_path
+from feedlens.sources.storage import materialize
 
 ORDER = ["event_ts", "file_name", "line_no", "path"]
 
@@ -71,20 +72,26 @@ def sessionize_clients(timed: DataFrame, gap_seconds: int = 1800, slice_seconds:
     A new session starts at an address's first request and whenever a request comes more than
     the gap after the previous one (exactly the gap continues it). Reports first and last event
     time, requests, distinct resources and errors. Needs timed requests (``event_ts``).
+
+    The requests are reduced in one pass to one row per (ip, slice, run, resource), which is
+    checkpointed; the run-to-session mapping and the final counts both read that table, so the
+    parse and the window run once.
     """
     rows = _segmented_rows(timed, gap_seconds, slice_seconds)
-    per_resource = rows.groupBy("ip", "_b", "_seg", "resource").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.count_if(is_error(F.col("status"))).alias("_e"),
-        F.min("event_ts").alias("_min"),
-        F.max("event_ts").alias("_max"),
+    per_resource = materialize(
+        rows.groupBy("ip", "_b", "_seg", "resource").agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.count_if(is_error(F.col("status"))).alias("_e"),
+            F.min("event_ts").alias("_min"),
+            F.max("event_ts").alias("_max"),
+        )
     )
     segments = per_resource.groupBy("ip", "_b", "_seg").agg(F.min("_min").alias("_min"), F.max("_max").alias("_max"))
     mapping = _session_of_segments(segments, gap_seconds).select("ip", "_b", "_seg", "session_start")
     per_session_resource = (
         per_resource.join(mapping, ["ip", "_b", "_seg"])
         .groupBy("ip", "session_start", "resource")
-        .agg(F.sum("_n").alias("_n"), F.sum("_e").alias("_e"), F.min("_min").alias("_min"), F.max("_max").alias("_max"))
+        .agg(F.sum("_n").alias("_n"), F.sum("_e").alias("_e"), F.max("_max").alias("_max"))
     )
     return per_session_resource.groupBy("ip", "session_start").agg(
         F.max("_max").alias("session_end"),
@@ -99,23 +106,41 @@ def resource_transitions(timed: DataFrame, gap_seconds: int = 1800, slice_second
 
     ``path`` is the resource before its first '?'. Requests in a session are ordered by event
     time, file name, line number and path; each request after the first gives one pair (self pairs
-    and repeated records included). ``sessions`` counts distinct sessions holding the pair. Pairs
-    inside a time slice come from a window; a pair spanning two slices joins the last request of
-    one run to the first of the next when the later run continues the same session.
+    and repeated records included). ``sessions`` counts distinct sessions holding the pair.
+
+    Pairs inside a time slice come from the window: one aggregation keyed by (ip, slice, run,
+    previous path, path) - the previous path is NULL for the first request of a run - also keeps
+    each key's first and last request, from which the runs' bounds follow. That table is
+    checkpointed. A pair spanning two slices joins the last request of one run to the first of
+    the next when the later run continues the same session.
     """
     rows = _segmented_rows(timed, gap_seconds, slice_seconds)
-    segments = rows.groupBy("ip", "_b", "_seg").agg(
-        F.min("event_ts").alias("_min"),
-        F.max("event_ts").alias("_max"),
-        F.min(F.struct(*ORDER)).getField("path").alias("_first_path"),
-        F.max(F.struct(*ORDER)).getField("path").alias("_last_path"),
+    order = F.struct(*ORDER)
+    pairs = materialize(
+        rows.groupBy(
+            "ip",
+            "_b",
+            "_seg",
+            F.when(~F.col("_local_start"), F.col("_prev_path")).alias("from_path"),
+            F.col("path").alias("to_path"),
+        ).agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.min("event_ts").alias("_min"),
+            F.max("event_ts").alias("_max"),
+            F.min(order).alias("_first"),
+            F.max(order).alias("_last"),
+        )
+    )
+    segments = pairs.groupBy("ip", "_b", "_seg").agg(
+        F.min("_min").alias("_min"),
+        F.max("_max").alias("_max"),
+        F.min("_first").getField("path").alias("_first_path"),
+        F.max("_last").getField("path").alias("_last_path"),
     )
     resolved = _session_of_segments(segments, gap_seconds)
     mapping = resolved.select("ip", "_b", "_seg", "session_start")
     inside = (
-        rows.where(~F.col("_local_start"))
-        .groupBy("ip", "_b", "_seg", F.col("_prev_path").alias("from_path"), F.col("path").alias("to_path"))
-        .agg(F.count(F.lit(1)).alias("_n"))
+        pairs.where(F.col("from_path").isNotNull())
         .join(mapping, ["ip", "_b", "_seg"])
         .select("ip", "session_start", "from_path", "to_path", "_n")
     )

@@ -14,12 +14,26 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Spread an under-partitioned line table over all cores before the per-line parsing.
+
+    A small feed stored as one Parquet row group is read by a single task, which would then run
+    every regex alone. When the scan yields fewer partitions than the cluster has cores, the lines
+    are hash-partitioned by (file_name, line_no) - near-unique keys, so no partition is hot. A
+    large feed already has at least as many splits as cores and is left untouched: no shuffle.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores, "file_name", "line_no")
+
+
 def access_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return load_table(spark, folder, "access_feed")
+    return spread_lines(load_table(spark, folder, "access_feed"))
 
 
 def sales_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return load_table(spark, folder, "sales_feed")
+    return spread_lines(load_table(spark, folder, "sales_feed"))
 
 
 def feed_files(spark: SparkSession, folder: str) -> DataFrame:
