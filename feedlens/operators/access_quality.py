@@ -119,3 +119,20 @@ def request_stats_deduplicated(lines: DataFrame) -> DataFrame:
     parsed = parse_access_log(lines).select("file_name", "line_no", "status")
     unique = parsed.groupBy("file_name", "line_no").agg(F.min("status").alias("status"))
     return request_stats(unique)
+
+
+def edge_server_traffic(lines: DataFrame) -> DataFrame:
+    """Lines, parsed requests, errors and bytes per edge server, named by the log file's folder.
+
+    Independent of the file table, so it also covers files the table does not know.
+    """
+    from feedlens.operators.sales import file_folder
+
+    classified = classify_access_lines(lines)
+    ok = _ok()
+    return classified.groupBy(file_folder(F.col("file_name")).alias("server")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(ok).alias("requests"),
+        F.count_if(ok & is_error(F.col("status"))).alias("errors"),
+        F.sum(F.when(ok, F.col("response_size"))).alias("bytes"),
+    )

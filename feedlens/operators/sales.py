@@ -300,3 +300,19 @@ def price_quantiles_by_city(sales: DataFrame, accuracy: int = 10_000) -> DataFra
         return F.when((value == float("inf")) & in_nan_block, F.lit(float("nan"))).otherwise(value)
 
     return agg.select("city", "lines", pick(0, 0.5).alias("p50"), pick(1, 0.9).alias("p90"))
+
+
+def file_folder(file_name: Column) -> Column:
+    """The folder a delivered file sits in ('sales/store-257/batch-1.txt' -> 'store-257'), NULL at top level."""
+    folder = F.regexp_extract(file_name, r"([^/]+)/[^/]*$", 1)
+    return F.when(folder != F.lit(""), folder)
+
+
+def sales_by_store(sales: DataFrame) -> DataFrame:
+    """Lines and total price per store, the store being the folder of the delivered file.
+
+    Over all parsed rows, as in the per-city totals (short lines count with 0.0).
+    """
+    return sales.groupBy(file_folder(F.col("file_name")).alias("store")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("price").alias("total")
+    )

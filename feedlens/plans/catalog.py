@@ -29,6 +29,7 @@ JOBS: dict[str, Job] = {
     "refund_totals_by_city": sales_jobs.refund_totals_by_city,
     "sales_forecast_next_year": sales_jobs.sales_forecast_next_year,
     "price_quantiles_by_city": sales_jobs.price_quantiles_by_city,
+    "sales_by_store": sales_jobs.sales_by_store,
     "parse_access_log": access_jobs.parse_access_log,
     "parse_access_time": access_jobs.parse_access_time,
     "request_stats": access_jobs.request_stats,
@@ -75,6 +76,7 @@ JOBS: dict[str, Job] = {
     "access_dedup": quality_jobs.access_dedup,
     "request_stats_deduplicated": quality_jobs.request_stats_deduplicated,
     "host_error_rates": quality_jobs.host_error_rates,
+    "edge_server_traffic": quality_jobs.edge_server_traffic,
     "read_text_lines": reports.read_text_lines,
     "city_sales_report": reports.city_sales_report,
     "city_year_sales_report": reports.city_year_sales_report,

@@ -59,3 +59,7 @@ def request_stats_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
 
 def host_error_rates(spark: SparkSession, folder: str) -> DataFrame:
     return aq.host_error_rates(access_feed(spark, folder), feed_files(spark, folder))
+
+
+def edge_server_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    return aq.edge_server_traffic(access_feed(spark, folder))

@@ -83,3 +83,7 @@ def sales_forecast_next_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_quantiles_by_city(spark: SparkSession, folder: str) -> DataFrame:
     return ops.price_quantiles_by_city(parsed_sales(spark, folder))
+
+
+def sales_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.sales_by_store(parsed_sales(spark, folder))
