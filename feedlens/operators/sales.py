@@ -236,16 +236,12 @@ def distinct_products_per_city(sales: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_products_per_city(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Line count and a HyperLogLog++ estimate of distinct products per city (relative sd ``rsd``).
+def approx_distinct_products_per_city(sales: DataFrame) -> DataFrame:
+    """Line count and a HyperLogLog estimate of distinct products per city (fixed-size sketches)."""
+    from feedlens.operators.sketches import grouped_distinct_estimate
 
-    The sketch has a fixed size per city however many lines it sees, and is deterministic.
-    """
-    return (
-        sales.where(F.col("product").isNotNull())
-        .groupBy("city")
-        .agg(F.count(F.lit(1)).alias("lines"), F.approx_count_distinct("product", rsd).alias("products_est"))
-    )
+    est = grouped_distinct_estimate(sales.where(F.col("product").isNotNull()), ["city"], "product")
+    return est.select("city", F.col("_rows").alias("lines"), F.col("_estimate").alias("products_est"))
 
 
 def refund_totals_by_city(sales: DataFrame) -> DataFrame:
@@ -278,28 +274,31 @@ def sales_forecast_next_year(sales: DataFrame) -> DataFrame:
     )
 
 
-def price_quantiles_by_city(sales: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def price_quantiles_by_city(sales: DataFrame) -> DataFrame:
     """Line count and approximate median and 90th percentile of price per city.
 
-    Over rows with four or more tokens. ``percentile_approx`` keeps a bounded summary per city
-    (rank error about 1/accuracy of the count) but skips NaN, which must sort above every number.
-    NaN is therefore fed to it as +Infinity and counted; a quantile landing on +Infinity is NaN
-    when the target rank falls inside the NaN block at the top.
+    Over rows with four or more tokens, merged from per-task KLL sketches (see
+    ``feedlens.operators.sketches``). Sketches skip NaN, which must sort above every number, so
+    NaN is fed in as +Infinity and counted; a quantile landing on +Infinity is NaN when its target
+    rank falls inside the NaN block at the top.
     """
-    rows = sales.where(F.col("product").isNotNull())
-    as_number = F.when(F.isnan("price"), F.lit(float("inf"))).otherwise(F.col("price"))
-    agg = rows.groupBy("city").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.isnan("price")).alias("_nan"),
-        F.percentile_approx(as_number, [0.5, 0.9], accuracy).alias("_q"),
+    from feedlens.operators.sketches import grouped_quantiles
+
+    rows = sales.where(F.col("product").isNotNull()).select(
+        "city",
+        F.when(F.isnan("price"), F.lit(float("inf"))).otherwise(F.col("price")).alias("_price"),
+        F.isnan("price").cast("int").alias("_nan"),
     )
+    q = grouped_quantiles(rows, ["city"], "_price", [0.5, 0.9], kind="double")
+    nans = rows.groupBy("city").agg(F.sum("_nan").alias("_nans"))
+    joined = q.join(nans, "city")
 
-    def pick(index: int, fraction: float) -> Column:
-        value = F.get(F.col("_q"), index)
-        in_nan_block = F.col("_nan") > (1 - fraction) * F.col("lines")
+    def pick(name: str, fraction: float) -> Column:
+        value = F.col(name)
+        in_nan_block = F.col("_nans") > (1 - fraction) * F.col("_rows")
         return F.when((value == float("inf")) & in_nan_block, F.lit(float("nan"))).otherwise(value)
 
-    return agg.select("city", "lines", pick(0, 0.5).alias("p50"), pick(1, 0.9).alias("p90"))
+    return joined.select("city", F.col("_rows").alias("lines"), pick("_q0", 0.5).alias("p50"), pick("_q1", 0.9).alias("p90"))
 
 
 def file_folder(file_name: Column) -> Column:

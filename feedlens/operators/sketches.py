@@ -1,48 +1,103 @@
-"""Bounded-memory summaries of request streams: heavy hitters and quantiles."""
+"""Bounded-memory summaries of request streams: heavy hitters, quantiles and distinct counts.
+
+Every sketch is merged in two levels. A global or few-group aggregate would otherwise send one
+partial sketch per task of the whole job to a single final task: at a hundred thousand tasks that
+one task would merge a hundred thousand sketches. Here each task feeds one of ``MERGE_BUCKETS``
+buckets (by its partition id), the buckets are merged in parallel, and the last step merges at
+most ``MERGE_BUCKETS`` sketches per group.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.operators.access import status_class
 
+MERGE_BUCKETS = 1024
+
+
+def task_bucket() -> Column:
+    """The merge bucket of the task evaluating the row; all rows of a task share one bucket."""
+    return F.pmod(F.spark_partition_id(), F.lit(MERGE_BUCKETS))
+
 
 def approx_top_resources(
     requests: DataFrame, share: float = 0.01, max_items_tracked: int = 10_000, k: int = 300
 ) -> DataFrame:
     """Every resource holding at least ``share`` of all requests, with an estimated count.
 
-    Uses Spark's ``approx_top_k`` aggregate, a frequent-items sketch with a fixed number of
-    counters per task that merges across tasks, so memory does not grow with the number of
-    distinct resources. With ``max_items_tracked`` counters the count error is a few hundredths of
-    a percent of all requests, so keeping estimates of at least ``share - 0.05%`` of the total
-    reports every resource truly at ``share`` or above and none below half of it.
+    A frequent-items sketch (``approx_top_k_accumulate`` / ``_combine`` / ``_estimate``) keeps at
+    most ``max_items_tracked`` counters whatever the number of distinct resources. Its count error
+    is a few hundredths of a percent of all requests, so keeping estimates of at least
+    ``share - 0.05%`` of the total reports every resource truly at ``share`` or above and none
+    below half of it.
     """
-    agg = requests.agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.expr(f"approx_top_k(resource, {k}, {max_items_tracked})").alias("_top"),
+    per_bucket = (
+        requests.select("resource", task_bucket().alias("_bucket"))
+        .groupBy("_bucket")
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.expr(f"approx_top_k_accumulate(resource, {max_items_tracked})").alias("_sketch"),
+        )
     )
-    items = agg.select("_n", F.explode("_top").alias("_it")).select(
+    merged = per_bucket.agg(
+        F.sum("_n").alias("_n"), F.expr(f"approx_top_k_combine(_sketch, {max_items_tracked})").alias("_sketch")
+    )
+    items = merged.select("_n", F.explode(F.expr(f"approx_top_k_estimate(_sketch, {k})")).alias("_it")).select(
         "_n", F.col("_it.item").alias("resource"), F.col("_it.count").cast("bigint").alias("requests_est")
     )
     return items.where(F.col("requests_est") >= (share - 0.0005) * F.col("_n")).select("resource", "requests_est")
 
 
-def response_size_quantiles(requests: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Exact request count and approximate median, 95th and 99th percentile of size per status class.
+def grouped_quantiles(
+    rows: DataFrame, keys: list[str], value: str, fractions: list[float], kind: str = "bigint", k: int = 2000
+) -> DataFrame:
+    """Exact row count and KLL-sketch quantiles of ``value`` per group of ``keys``.
 
-    ``percentile_approx`` keeps a bounded summary per class (rank error about 1/accuracy of the
-    class size) and merges it across tasks.
+    With ``k`` = 2000 the normalised rank error is about 0.15%, well inside one percent. The
+    quantiles come back as ``_q0``, ``_q1``, ... in the order of ``fractions``; NULL values are
+    ignored by the sketch but counted in ``_rows``.
     """
-    agg = requests.groupBy(status_class(F.col("status")).alias("status_class")).agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.percentile_approx("response_size", [0.5, 0.95, 0.99], accuracy).alias("_q"),
+    per_bucket = (
+        rows.select(*keys, value, task_bucket().alias("_bucket"))
+        .groupBy(*keys, "_bucket")
+        .agg(F.count(F.lit(1)).alias("_rows"), F.expr(f"kll_sketch_agg_{kind}({value}, {k})").alias("_sketch"))
     )
-    return agg.select(
+    merged = per_bucket.groupBy(*keys).agg(
+        F.sum("_rows").cast("bigint").alias("_rows"), F.expr(f"kll_merge_agg_{kind}(_sketch, {k})").alias("_sketch")
+    )
+    quantiles = [
+        F.expr(f"kll_sketch_get_quantile_{kind}(_sketch, {q})").alias(f"_q{i}") for i, q in enumerate(fractions)
+    ]
+    return merged.select(*keys, "_rows", *quantiles)
+
+
+def grouped_distinct_estimate(rows: DataFrame, keys: list[str], value: str, lg_config_k: int = 14) -> DataFrame:
+    """Exact row count and a HyperLogLog estimate of distinct ``value`` per group of ``keys``.
+
+    ``lg_config_k`` = 14 keeps 16,384 registers (relative error about 0.8%); register-wise union
+    makes the estimate independent of task order, so it is repeatable.
+    """
+    per_bucket = (
+        rows.select(*keys, value, task_bucket().alias("_bucket"))
+        .groupBy(*keys, "_bucket")
+        .agg(F.count(F.lit(1)).alias("_rows"), F.hll_sketch_agg(value, lg_config_k).alias("_sketch"))
+    )
+    merged = per_bucket.groupBy(*keys).agg(
+        F.sum("_rows").cast("bigint").alias("_rows"), F.hll_union_agg("_sketch").alias("_sketch")
+    )
+    return merged.select(*keys, "_rows", F.hll_sketch_estimate("_sketch").cast("bigint").alias("_estimate"))
+
+
+def response_size_quantiles(requests: DataFrame) -> DataFrame:
+    """Exact request count and approximate median, 95th and 99th percentile of size per status class."""
+    classed = requests.select(status_class(F.col("status")).alias("status_class"), "response_size")
+    q = grouped_quantiles(classed, ["status_class"], "response_size", [0.5, 0.95, 0.99])
+    return q.select(
         "status_class",
-        "requests",
-        F.get(F.col("_q"), 0).alias("p50"),
-        F.get(F.col("_q"), 1).alias("p95"),
-        F.get(F.col("_q"), 2).alias("p99"),
+        F.col("_rows").alias("requests"),
+        F.col("_q0").alias("p50"),
+        F.col("_q1").alias("p95"),
+        F.col("_q2").alias("p99"),
     )

@@ -114,17 +114,17 @@ def distinct_clients_per_day(timed: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_clients_per_day(timed: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact requests and a HyperLogLog++ estimate of distinct addresses per UTC day.
+def approx_distinct_clients_per_day(timed: DataFrame) -> DataFrame:
+    """Exact requests and a HyperLogLog estimate of distinct addresses per UTC day.
 
-    Each day keeps a fixed-size sketch, merged across tasks, so the cost does not grow with the
-    number of addresses; the estimate is deterministic for the same input.
+    Each day keeps fixed-size sketches merged in two levels (see ``feedlens.operators.sketches``),
+    so the cost does not grow with the number of addresses; the estimate is repeatable.
     """
-    return (
-        _timed(timed)
-        .groupBy(utc_day(F.col("event_ts")).alias("day"))
-        .agg(F.count(F.lit(1)).alias("requests"), F.approx_count_distinct("ip", rsd).alias("clients_est"))
-    )
+    from feedlens.operators.sketches import grouped_distinct_estimate
+
+    days = _timed(timed).select(utc_day(F.col("event_ts")).alias("day"), "ip")
+    est = grouped_distinct_estimate(days, ["day"], "ip")
+    return est.select("day", F.col("_rows").alias("requests"), F.col("_estimate").alias("clients_est"))
 
 
 def new_clients_per_day(timed: DataFrame) -> DataFrame:
