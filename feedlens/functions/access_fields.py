@@ -105,8 +105,12 @@ def referrer_text(rest: Column) -> Column:
 
 
 def agent_text(rest: Column) -> Column:
-    """User agent: the second quoted part when the text after the size is exactly ' "referrer" "agent"'."""
-    pattern = r'^ "([^"]*)" "([^"]*)"$'
+    """User agent: the second quoted part when the text after the size is exactly ' "referrer" "agent"'.
+
+    The pattern is anchored at the very end of the text, so a trailing CR or LF makes the agent
+    NULL like any other tail.
+    """
+    pattern = r'^ "([^"]*)" "([^"]*)"\z'
     return F.when(rest.rlike(pattern), F.regexp_extract(rest, pattern, 2))
 
 
