@@ -154,13 +154,19 @@ def method_distribution(requests: DataFrame) -> DataFrame:
 def bytes_by_resource(requests: DataFrame) -> DataFrame:
     """Requests, summed and largest response size per resource.
 
-    Under ANSI mode a BIGINT sum that overflows raises an error instead of wrapping.
+    The sum is kept as DECIMAL(38,0) and checked against the BIGINT range, so an overflow raises
+    an error whatever the session's ANSI setting, instead of wrapping.
     """
-    return requests.groupBy("resource").agg(
+    agg = requests.groupBy("resource").agg(
         F.count(F.lit(1)).alias("requests"),
-        F.sum("response_size").alias("total_bytes"),
+        F.sum(F.col("response_size").cast("decimal(38,0)")).alias("_total"),
         F.max("response_size").alias("max_bytes"),
     )
+    fits = F.col("_total").between(-(2**63), 2**63 - 1)
+    total = F.when(fits, F.col("_total").cast("bigint")).otherwise(
+        F.raise_error(F.concat(F.lit("total_bytes overflows BIGINT for resource "), F.col("resource")))
+    )
+    return agg.select("resource", "requests", total.cast("bigint").alias("total_bytes"), "max_bytes")
 
 
 def top_error_resources(requests: DataFrame, n: int = 10) -> DataFrame:
