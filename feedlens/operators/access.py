@@ -282,10 +282,13 @@ def sample_requests_by_status(requests: DataFrame, fraction: float = 0.01, seed:
     """Bernoulli sample: each parsed request is kept independently with probability ``fraction``.
 
     The same fraction applies to every status code, so each status is sampled in proportion.
-    Spark seeds each partition from ``seed`` and its index, so the same input and seed give the
-    same rows.
+    Spark seeds each partition from ``seed`` and its index and draws per row in order; rows that
+    came through a shuffle arrive in no fixed order, so each partition is sorted first (a local
+    sort, no shuffle). Equal rows are identical, so the same input and seed give the same rows,
+    also when a lost task is recomputed.
     """
-    return requests.select(*REQUEST_FIELDS).sample(withReplacement=False, fraction=fraction, seed=seed)
+    ordered = requests.select(*REQUEST_FIELDS).sortWithinPartitions(*REQUEST_FIELDS)
+    return ordered.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
 def top_ips_per_day(timed: DataFrame, n: int = 5) -> DataFrame:
