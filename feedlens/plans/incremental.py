@@ -1,15 +1,18 @@
 """Incremental loading of delivered sales files, resumable after a stop without loss or duplicates.
 
 Files are taken in delivery order: a batch is every not-yet-loaded file delivered on the earliest
-pending UTC day (files missing from ``feed_files`` come last). Batch ``k`` writes its data under
-its own folder (``batch=k``), replacing whatever an interrupted attempt left there, and only then
-records its files in a ledger (``ledger/batch=k``). Readers see committed batches only. A stop at
-any point therefore leaves either a committed batch or one that the next run rewrites in full, and
-files recorded in the ledger are never loaded again.
+pending UTC day (files missing from ``feed_files`` come last). Batch ``k`` writes its data into a
+new folder ``batch=k/attempt=<id>`` and only then records its files and that attempt in a ledger
+(``ledger/batch=k``). Readers see the recorded attempt of each committed batch only. A stop at any
+point therefore leaves either a committed batch or an unrecorded attempt that readers ignore and
+the next run replaces with a fresh attempt; files recorded in the ledger are never loaded again,
+and nothing already written is deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +23,13 @@ from feedlens.sources.storage import fresh_output_dir, path_exists
 from feedlens.sources.tables import feed_files, sales_feed
 from feedlens.sources.text_lines import LINES_COLUMNS
 
-LEDGER_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("batch", T.LongType())])
+LEDGER_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("attempt", T.StringType()),
+        T.StructField("batch", T.LongType()),
+    ]
+)
 UNDATED_DAY = "9999-12-31"
 
 
@@ -55,8 +64,15 @@ def _next_batch(pending: DataFrame) -> DataFrame | None:
     return pending.where(F.col("day") == F.lit(first)).select("file_name")
 
 
-def _record(spark: SparkSession, root: str, batch_files: DataFrame, batch: int) -> None:
-    batch_files.select("file_name").write.mode("overwrite").parquet(f"{root}/ledger/batch={batch}")
+def _record(spark: SparkSession, root: str, batch_files: DataFrame, batch: int, attempt: str) -> None:
+    batch_files.select("file_name", F.lit(attempt).alias("attempt")).write.mode("errorifexists").parquet(
+        f"{root}/ledger/batch={batch}"
+    )
+
+
+def _committed(spark: SparkSession, root: str) -> DataFrame:
+    """(batch, attempt) of every committed batch."""
+    return _ledger(spark, root).select("batch", "attempt").distinct()
 
 
 def _run_batches(spark, root, lines, files, load_batch, max_batches):
@@ -68,13 +84,16 @@ def _run_batches(spark, root, lines, files, load_batch, max_batches):
         if batch_files is None:
             break
         batch_files = batch_files.checkpoint(eager=True)
-        load_batch(batch_files, batch)
-        _record(spark, root, batch_files, batch)
+        attempt = uuid.uuid4().hex
+        load_batch(batch_files, batch, attempt)
+        _record(spark, root, batch_files, batch, attempt)
         batch += 1
         ran += 1
 
 
-INGEST_SCHEMA = T.StructType(sales_ops.SALES_SCHEMA.fields + [T.StructField("batch", T.LongType())])
+INGEST_SCHEMA = T.StructType(
+    sales_ops.SALES_SCHEMA.fields + [T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())]
+)
 
 
 def ingested_table(spark: SparkSession, root: str) -> DataFrame:
@@ -83,8 +102,9 @@ def ingested_table(spark: SparkSession, root: str) -> DataFrame:
     if not path_exists(spark, data):
         return spark.createDataFrame([], sales_ops.SALES_SCHEMA)
     rows = spark.read.schema(INGEST_SCHEMA).parquet(data)
-    committed = _ledger(spark, root).select("batch").distinct()
-    return rows.join(committed, "batch", "left_semi").select(*sales_ops.SALES_SCHEMA.fieldNames())
+    return rows.join(_committed(spark, root), ["batch", "attempt"], "left_semi").select(
+        *sales_ops.SALES_SCHEMA.fieldNames()
+    )
 
 
 def ingest_sales_files(spark: SparkSession, lines: DataFrame, files: DataFrame, root: str, max_batches: int | None = None) -> DataFrame:
@@ -93,10 +113,10 @@ def ingest_sales_files(spark: SparkSession, lines: DataFrame, files: DataFrame,
     ``max_batches`` stops after that many batches (the next run continues). Returns the table.
     """
 
-    def load(batch_files: DataFrame, batch: int) -> None:
+    def load(batch_files: DataFrame, batch: int, attempt: str) -> None:
         batch_lines = lines.join(batch_files, "file_name", "left_semi")
         typed = sales_ops.parse_sales(batch_lines)
-        typed.write.mode("overwrite").partitionBy("year").parquet(f"{root}/data/batch={batch}")
+        typed.write.mode("errorifexists").partitionBy("year").parquet(f"{root}/data/batch={batch}/attempt={attempt}")
 
     _run_batches(spark, root, lines, files, load, max_batches)
     return ingested_table(spark, root)
@@ -109,10 +129,11 @@ TOTALS_SCHEMA = T.StructType(
 
 def stored_totals(spark: SparkSession, root: str) -> DataFrame:
     """The totals table as of the latest committed batch."""
-    done = _committed_batches(spark, root)
-    if not done:
+    committed = {r.batch: r.attempt for r in _committed(spark, root).collect()}
+    if not committed:
         return spark.createDataFrame([], TOTALS_SCHEMA)
-    return spark.read.schema(TOTALS_SCHEMA).parquet(f"{root}/totals/batch={done[-1]}")
+    last = max(committed)
+    return spark.read.schema(TOTALS_SCHEMA).parquet(f"{root}/totals/batch={last}/attempt={committed[last]}")
 
 
 def upsert_city_year_totals(spark: SparkSession, lines: DataFrame, files: DataFrame, root: str, max_batches: int | None = None) -> DataFrame:
@@ -130,7 +151,7 @@ def upsert_city_year_totals(spark: SparkSession, lines: DataFrame, files: DataFr
         .checkpoint(eager=True)
     )
 
-    def load(batch_files: DataFrame, batch: int) -> None:
+    def load(batch_files: DataFrame, batch: int, attempt: str) -> None:
         delta = per_file.join(batch_files, "file_name", "left_semi").groupBy("city", "year").agg(F.sum("total").alias("total"))
         previous = stored_totals(spark, root)
         merged = (
@@ -145,7 +166,7 @@ def upsert_city_year_totals(spark: SparkSession, lines: DataFrame, files: DataFr
                 .alias("total"),
             )
         )
-        merged.write.mode("overwrite").parquet(f"{root}/totals/batch={batch}")
+        merged.write.mode("errorifexists").parquet(f"{root}/totals/batch={batch}/attempt={attempt}")
 
     _run_batches(spark, root, lines, files, load, max_batches)
     return stored_totals(spark, root)

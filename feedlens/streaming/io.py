@@ -3,13 +3,15 @@
 * ``stream_table`` reads a folder as a file stream; files arriving later are picked up by the next
   trigger, and the checkpoint remembers which files were consumed.
 * ``ResultTable`` stores the output of a complete- or update-mode aggregation. Each micro-batch is
-  written to its own ``epoch=<batch id>`` folder and committed with a marker file, so a batch
-  replayed after a failure overwrites its own epoch instead of adding to the result.
+  written to a new ``epoch=<batch id>/attempt=<id>`` folder and committed with a marker file that
+  names the attempt. A batch replayed after a failure writes another attempt of the same epoch
+  instead of adding to the result, and nothing already written is deleted.
 * Append-mode outputs use Spark's Parquet file sink, whose metadata log makes them exactly once.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,24 +35,37 @@ def stream_table(
 
 
 def _write_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (never replacing an existing one)."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.create(p, True).close()
+    fs.create(p, False).close()
 
 
-def _committed_epochs(spark: SparkSession, root: str) -> list[int]:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(root)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _committed_attempts(spark: SparkSession, root: str) -> dict[int, str]:
+    """Committed attempt per epoch: the first marker name in byte order, so readers agree."""
+    p, fs = _fs(spark, root)
     if not fs.exists(p):
-        return []
-    epochs = []
+        return {}
+    out: dict[int, str] = {}
     for status in fs.listStatus(p):
         name = status.getPath().getName()
-        if name.startswith("epoch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_COMMITTED")):
-            epochs.append(int(name.split("=", 1)[1]))
-    return sorted(epochs)
+        if not name.startswith("epoch="):
+            continue
+        markers = sorted(
+            m.getPath().getName()[len("_COMMITTED_") :]
+            for m in fs.listStatus(status.getPath())
+            if m.getPath().getName().startswith("_COMMITTED_")
+        )
+        if markers:
+            out[int(name.split("=", 1)[1])] = markers[0]
+    return out
 
 
 class ResultTable:
@@ -61,24 +76,27 @@ class ResultTable:
         self.keys = keys
         self.finish = finish or (lambda df: df)
 
-    def _epoch_path(self, epoch: int) -> str:
+    def _epoch(self, epoch: int) -> str:
         return f"{self.root}/epoch={epoch:020d}"
 
     def latest(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
-        epochs = [e for e in _committed_epochs(spark, self.root) if before is None or e < before]
-        return spark.read.parquet(self._epoch_path(epochs[-1])) if epochs else None
+        attempts = _committed_attempts(spark, self.root)
+        epochs = sorted(e for e in attempts if before is None or e < before)
+        if not epochs:
+            return None
+        return spark.read.parquet(f"{self._epoch(epochs[-1])}/attempt={attempts[epochs[-1]]}")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """foreachBatch callback: store the batch's result as epoch ``batch_id``."""
+        """foreachBatch callback: store the batch's result as a new attempt of epoch ``batch_id``."""
         spark = batch.sparkSession
         rows = batch
         if self.keys is not None:
             previous = self.latest(spark, before=batch_id)
             if previous is not None:
                 rows = previous.join(batch.select(*self.keys), self.keys, "left_anti").unionByName(batch)
-        path = self._epoch_path(batch_id)
-        self.finish(rows).write.mode("overwrite").parquet(path)
-        _write_marker(spark, f"{path}/_COMMITTED")
+        attempt = uuid.uuid4().hex
+        self.finish(rows).write.mode("errorifexists").parquet(f"{self._epoch(batch_id)}/attempt={attempt}")
+        _write_marker(spark, f"{self._epoch(batch_id)}/_COMMITTED_{attempt}")
 
     def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         table = self.latest(spark)

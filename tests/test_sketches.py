@@ -79,3 +79,12 @@ def test_sample_is_repeatable_and_proportional(requests):
     for status, n in totals.items():
         k = picked.get(status, 0)
         assert abs(k - 0.05 * n) <= 4 * math.sqrt(n * 0.05 * 0.95) + 1, (status, k, n)
+
+
+def test_sample_job_repeats_across_runs(spark):
+    from feedlens.plans import access_jobs
+
+    folder = os.path.join(data_root(), "sf0.01")
+    first = sorted(map(tuple, access_jobs.sample_requests_by_status(spark, folder, 0.05, 11).collect()))
+    second = sorted(map(tuple, access_jobs.sample_requests_by_status(spark, folder, 0.05, 11).collect()))
+    assert first == second and len(first) > 0
