@@ -12,7 +12,7 @@ def stationary_rank(
     edges: DataFrame,
     nodes: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-10,
+    tolerance: float = 1e-9,
     iterations_per_checkpoint: int = 4,
     max_iterations: int = 600,
 ) -> DataFrame:

@@ -1,11 +1,21 @@
 """Client sessions (visits split by inactivity gaps) and page-to-page transitions.
 
-A plain ``Window.partitionBy('ip')`` would put all requests of one address into one task, and a
-monitoring address can send a tenth (or a third) of all lines. Instead each address's timeline is
-cut into fixed time slices (``slice_seconds``): gaps are found inside each (ip, slice) with a
-window, which spreads a busy address over many tasks, and a small per-segment table, one row per
-(ip, slice, gap-delimited run), stitches runs across slice edges into sessions. That table grows
-with the time span and the number of sessions, not with the number of requests.
+A plain ``Window.partitionBy('ip')`` would sort all requests of one address in one task, and a
+monitoring address can send a tenth (or a third) of all lines. The work is split in three levels
+instead, none of which gathers an address's requests:
+
+1. **Instants.** Requests are first reduced to one row per (ip, event time) by a partial
+   aggregation. Log times have one-second resolution, so however busy an address is, it has at
+   most one instant per second.
+2. **Runs inside slices.** Each address's timeline is cut into ``slice_seconds`` slices; a window
+   over the instants of each (ip, slice) finds the gaps, which gives gap-delimited runs. A window
+   partition holds at most one row per second of the slice.
+3. **Sessions.** A small table with one row per run (its size follows the time span and the
+   number of sessions, not the request count) stitches runs across slice edges: a run continues
+   the previous run of the address when it starts at most the gap after that run's end.
+
+Transitions additionally order requests that share an instant by file name, line number and
+path; that window is partitioned by (ip, event time), i.e. one second of one address.
 """
 
 from __future__ import annotations
@@ -17,53 +27,39 @@ from feedlens.functions.timeparts import MICROS_PER_SECOND
 from feedlens.operators.access import is_error, resource_path
 from feedlens.sources.storage import materialize
 
-ORDER = ["event_ts", "file_name", "line_no", "path"]
+TIE_ORDER = ["file_name", "line_no", "path"]
 
 
 def _micros(col: str) -> Column:
     return F.unix_micros(F.col(col))
 
 
-def _segmented_rows(timed: DataFrame, gap_seconds: int, slice_seconds: int) -> DataFrame:
-    """Requests with their slice ``_b``, the start ``_seg`` of their gap-delimited run in the slice,
-    ``_local_start`` (first of a run) and ``_prev_path`` (previous path in the slice)."""
-    rows = timed.where(F.col("event_ts").isNotNull()).select(
-        "ip",
-        "event_ts",
-        "file_name",
-        "line_no",
-        "resource",
-        "status",
-        resource_path(F.col("resource")).alias("path"),
-        F.floor(_micros("event_ts") / F.lit(slice_seconds * MICROS_PER_SECOND)).alias("_b"),
+def _rows(timed: DataFrame) -> DataFrame:
+    return timed.where(F.col("event_ts").isNotNull()).select(
+        "ip", "event_ts", "file_name", "line_no", "resource", "status", resource_path(F.col("resource")).alias("path")
     )
-    w = Window.partitionBy("ip", "_b").orderBy(*ORDER)
-    prev_ts = F.lag("event_ts").over(w)
-    gap = F.lit(gap_seconds * MICROS_PER_SECOND)
-    flagged = rows.withColumn(
-        "_local_start", prev_ts.isNull() | (_micros("event_ts") - F.unix_micros(prev_ts) > gap)
-    ).withColumn("_prev_path", F.lag("path").over(w))
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return flagged.withColumn("_seg", F.max(F.when(F.col("_local_start"), F.col("event_ts"))).over(running))
-
 
-def _session_of_segments(segments: DataFrame, gap_seconds: int) -> DataFrame:
-    """Map each (ip, _b, _seg) run to its session start.
 
-    A run continues the previous run of the same address (in time order) when it begins at most
-    ``gap_seconds`` after that run's last request; otherwise it starts a session. Needs the columns
-    ip, _b, _seg, _min, _max.
-    """
-    w = Window.partitionBy("ip").orderBy("_b", "_seg")
-    prev_end = F.lag("_max").over(w)
-    starts = segments.withColumn(
-        "_true_start",
-        prev_end.isNull() | (_micros("_min") - F.unix_micros(prev_end) > F.lit(gap_seconds * MICROS_PER_SECOND)),
+def _instant_sessions(instants: DataFrame, gap_seconds: int, slice_seconds: int) -> DataFrame:
+    """Slice ``_b`` and session start of every (ip, event_ts) instant (one input row per instant)."""
+    gap = F.lit(gap_seconds * MICROS_PER_SECOND)
+    sliced = instants.select(
+        "ip", "event_ts", F.floor(_micros("event_ts") / F.lit(slice_seconds * MICROS_PER_SECOND)).alias("_b")
+    )
+    w = Window.partitionBy("ip", "_b").orderBy("event_ts")
+    prev = F.lag("event_ts").over(w)
+    flagged = sliced.withColumn("_local_start", prev.isNull() | (_micros("event_ts") - F.unix_micros(prev) > gap))
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    runs = flagged.withColumn("_seg", F.max(F.when(F.col("_local_start"), F.col("event_ts"))).over(running))
+    segments = runs.groupBy("ip", "_b", "_seg").agg(F.min("event_ts").alias("_min"), F.max("event_ts").alias("_max"))
+    sw = Window.partitionBy("ip").orderBy("_b", "_seg")
+    prev_end = F.lag("_max").over(sw)
+    starts = segments.withColumn("_true_start", prev_end.isNull() | (_micros("_min") - F.unix_micros(prev_end) > gap))
+    upto = sw.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    mapping = starts.select(
+        "ip", "_b", "_seg", F.last(F.when(F.col("_true_start"), F.col("_min")), ignorenulls=True).over(upto).alias("session_start")
     )
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return starts.withColumn(
-        "session_start", F.last(F.when(F.col("_true_start"), F.col("_min")), ignorenulls=True).over(upto)
-    ).withColumn("_prev_last_path", F.lag("_last_path").over(w) if "_last_path" in segments.columns else F.lit(None))
+    return runs.join(mapping, ["ip", "_b", "_seg"]).select("ip", "event_ts", "_b", "session_start")
 
 
 def sessionize_clients(timed: DataFrame, gap_seconds: int = 1800, slice_seconds: int = 900) -> DataFrame:
@@ -73,25 +69,20 @@ def sessionize_clients(timed: DataFrame, gap_seconds: int = 1800, slice_seconds:
     the gap after the previous one (exactly the gap continues it). Reports first and last event
     time, requests, distinct resources and errors. Needs timed requests (``event_ts``).
 
-    The requests are reduced in one pass to one row per (ip, slice, run, resource), which is
-    checkpointed; the run-to-session mapping and the final counts both read that table, so the
-    parse and the window run once.
+    Requests are reduced to one row per (ip, event time, resource), checkpointed; instants and
+    the final counts both read that table, so the log is parsed once.
     """
-    rows = _segmented_rows(timed, gap_seconds, slice_seconds)
     per_resource = materialize(
-        rows.groupBy("ip", "_b", "_seg", "resource").agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.count_if(is_error(F.col("status"))).alias("_e"),
-            F.min("event_ts").alias("_min"),
-            F.max("event_ts").alias("_max"),
-        )
+        _rows(timed)
+        .groupBy("ip", "event_ts", "resource")
+        .agg(F.count(F.lit(1)).alias("_n"), F.count_if(is_error(F.col("status"))).alias("_e"))
     )
-    segments = per_resource.groupBy("ip", "_b", "_seg").agg(F.min("_min").alias("_min"), F.max("_max").alias("_max"))
-    mapping = _session_of_segments(segments, gap_seconds).select("ip", "_b", "_seg", "session_start")
+    instants = per_resource.select("ip", "event_ts").distinct()
+    starts = _instant_sessions(instants, gap_seconds, slice_seconds)
     per_session_resource = (
-        per_resource.join(mapping, ["ip", "_b", "_seg"])
+        per_resource.join(starts.drop("_b"), ["ip", "event_ts"])
         .groupBy("ip", "session_start", "resource")
-        .agg(F.sum("_n").alias("_n"), F.sum("_e").alias("_e"), F.max("_max").alias("_max"))
+        .agg(F.sum("_n").alias("_n"), F.sum("_e").alias("_e"), F.max("event_ts").alias("_max"))
     )
     return per_session_resource.groupBy("ip", "session_start").agg(
         F.max("_max").alias("session_end"),
@@ -108,50 +99,53 @@ def resource_transitions(timed: DataFrame, gap_seconds: int = 1800, slice_second
     time, file name, line number and path; each request after the first gives one pair (self pairs
     and repeated records included). ``sessions`` counts distinct sessions holding the pair.
 
-    Pairs inside a time slice come from the window: one aggregation keyed by (ip, slice, run,
-    previous path, path) - the previous path is NULL for the first request of a run - also keeps
-    each key's first and last request, from which the runs' bounds follow. That table is
-    checkpointed. A pair spanning two slices joins the last request of one run to the first of
-    the next when the later run continues the same session.
+    Pairs between requests of the same instant come from a window over that instant; a pair
+    between two instants joins the last request of one to the first of the next when both belong
+    to the same session. Both are aggregated per (ip, instant) in one pass and checkpointed.
     """
-    rows = _segmented_rows(timed, gap_seconds, slice_seconds)
-    order = F.struct(*ORDER)
-    pairs = materialize(
-        rows.groupBy(
-            "ip",
-            "_b",
-            "_seg",
-            F.when(~F.col("_local_start"), F.col("_prev_path")).alias("from_path"),
-            F.col("path").alias("to_path"),
-        ).agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.min("event_ts").alias("_min"),
-            F.max("event_ts").alias("_max"),
-            F.min(order).alias("_first"),
-            F.max(order).alias("_last"),
-        )
-    )
-    segments = pairs.groupBy("ip", "_b", "_seg").agg(
-        F.min("_min").alias("_min"),
-        F.max("_max").alias("_max"),
-        F.min("_first").getField("path").alias("_first_path"),
-        F.max("_last").getField("path").alias("_last_path"),
+    rows = _rows(timed)
+    w = Window.partitionBy("ip", "event_ts").orderBy(*TIE_ORDER)
+    order = F.struct(*TIE_ORDER)
+    per_instant_pairs = materialize(
+        rows.withColumn("from_path", F.lag("path").over(w))
+        .groupBy("ip", "event_ts", "from_path", F.col("path").alias("to_path"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias("_first"), F.max(order).alias("_last"))
     )
-    resolved = _session_of_segments(segments, gap_seconds)
-    mapping = resolved.select("ip", "_b", "_seg", "session_start")
-    inside = (
-        pairs.where(F.col("from_path").isNotNull())
-        .join(mapping, ["ip", "_b", "_seg"])
-        .select("ip", "session_start", "from_path", "to_path", "_n")
+    instants = per_instant_pairs.groupBy("ip", "event_ts").agg(
+        F.min("_first").getField("path").alias("_first_path"), F.max("_last").getField("path").alias("_last_path")
     )
-    across = resolved.where(~F.col("_true_start")).select(
+    starts = _instant_sessions(instants.select("ip", "event_ts"), gap_seconds, slice_seconds)
+    sequenced = instants.join(starts, ["ip", "event_ts"])
+    iw = Window.partitionBy("ip", "_b").orderBy("event_ts")
+    inside_slice = sequenced.select(
         "ip",
         "session_start",
-        F.col("_prev_last_path").alias("from_path"),
+        F.lag("_last_path").over(iw).alias("from_path"),
         F.col("_first_path").alias("to_path"),
-        F.lit(1).cast("bigint").alias("_n"),
+        (F.lag("session_start").over(iw) == F.col("session_start")).alias("_same"),
+    ).where(F.col("_same"))
+    slices = sequenced.groupBy("ip", "_b").agg(
+        F.min(F.struct("event_ts", "_first_path", "session_start")).alias("_head"),
+        F.max(F.struct("event_ts", "_last_path", "session_start")).alias("_tail"),
+    )
+    bw = Window.partitionBy("ip").orderBy("_b")
+    prev_tail = F.lag("_tail").over(bw)
+    across_slices = slices.select(
+        "ip",
+        F.col("_head.session_start").alias("session_start"),
+        prev_tail.getField("_last_path").alias("from_path"),
+        F.col("_head._first_path").alias("to_path"),
+        (prev_tail.getField("session_start") == F.col("_head.session_start")).alias("_same"),
+    ).where(F.col("_same"))
+    between = inside_slice.unionByName(across_slices).select(
+        "ip", "session_start", "from_path", "to_path", F.lit(1).cast("bigint").alias("_n")
+    )
+    within = (
+        per_instant_pairs.where(F.col("from_path").isNotNull())
+        .join(starts.drop("_b"), ["ip", "event_ts"])
+        .select("ip", "session_start", "from_path", "to_path", "_n")
     )
-    per_session = inside.unionByName(across).groupBy("from_path", "to_path", "ip", "session_start").agg(
+    per_session = within.unionByName(between).groupBy("from_path", "to_path", "ip", "session_start").agg(
         F.sum("_n").alias("_n")
     )
     return per_session.groupBy("from_path", "to_path").agg(

@@ -91,3 +91,19 @@ def test_rank_matches_dense_linear_solve(spark):
     assert sum(got.values()) == pytest.approx(1.0, abs=1e-9)
     for node, r in want.items():
         assert got[node] == pytest.approx(r, rel=1e-8)
+
+
+def test_requests_sharing_an_instant_follow_file_line_and_path_order(spark):
+    t = T0
+    rows = [
+        ("a", t, "logs/f2.log", 1, "/c", 200),
+        ("a", t, "logs/f1.log", 9, "/b?x=1", 200),
+        ("a", t, "logs/f1.log", 2, "/a", 200),
+        ("a", t + dt.timedelta(seconds=1), "logs/f0.log", 1, "/d", 200),
+        ("a", t + dt.timedelta(seconds=1), "logs/f0.log", 1, "/d", 200),  # repeated record
+    ]
+    df = spark.createDataFrame(rows, "ip string, event_ts timestamp, file_name string, line_no bigint, resource string, status int")
+    got = sorted(tuple(r) for r in sessions.resource_transitions(df).collect())
+    assert got == [("/a", "/b", 1, 1), ("/b", "/c", 1, 1), ("/c", "/d", 1, 1), ("/d", "/d", 1, 1)]
+    one = sessions.sessionize_clients(df).collect()
+    assert [(r.requests, r.resources) for r in one] == [(5, 4)]
