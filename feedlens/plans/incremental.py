@@ -1,9 +1,8 @@
 """Incremental loading of delivered sales files, resumable after a stop without loss or duplicates.
 
-Files are taken in delivery order: a batch is every not-yet-loaded file delivered on the earliest
-pending UTC day (files missing from ``feed_files`` come last). Batch ``k`` writes its data into a
-new folder ``batch=k/attempt=<id>`` and only then records its files and that attempt in a ledger
-(``ledger/batch=k``). Readers see the recorded attempt of each committed batch only. A stop at any
+Files are taken in delivery order: a batch is every not-yet-loaded file delivered on one UTC day
+(files missing from ``feed_files`` come last). Batch data is written into a new attempt folder
+and only then are the batch's files and that attempt recorded in a ledger (``ledger/batch=k``). Readers see the recorded attempt of each committed batch only. A stop at any
 point therefore leaves either a committed batch or an unrecorded attempt that readers ignore and
 the next run replaces with a fresh attempt; files recorded in the ledger are never loaded again,
 and nothing already written is deleted.
@@ -13,13 +12,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlens.functions.timeparts import utc_day
 from feedlens.operators import sales as sales_ops
-from feedlens.sources.storage import fresh_output_dir, path_exists
+from feedlens.sources.storage import fresh_output_dir, materialize, path_exists
 from feedlens.sources.tables import feed_files, sales_feed
 from feedlens.sources.text_lines import LINES_COLUMNS
 
@@ -92,7 +91,8 @@ def _run_batches(spark, root, lines, files, load_batch, max_batches):
 
 
 INGEST_SCHEMA = T.StructType(
-    sales_ops.SALES_SCHEMA.fields + [T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())]
+    sales_ops.SALES_SCHEMA.fields
+    + [T.StructField("attempt", T.StringType()), T.StructField("batch", T.LongType())]
 )
 
 
@@ -108,17 +108,33 @@ def ingested_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_sales_files(spark: SparkSession, lines: DataFrame, files: DataFrame, root: str, max_batches: int | None = None) -> DataFrame:
-    """Load pending sales files batch by batch into ``root`` as typed rows partitioned by year.
+    """Load pending sales files into ``root`` as typed rows partitioned by batch and year.
 
-    ``max_batches`` stops after that many batches (the next run continues). Returns the table.
+    One pass per run: pending files are numbered into batches by delivery day (continuing after
+    the last committed batch), their lines are parsed and written once into a new attempt folder
+    partitioned by (batch, year), and the batches are then committed to the ledger in delivery
+    order. ``max_batches`` commits only that many (a stop after them); a later run loads the rest
+    as a new attempt. Returns the table.
     """
-
-    def load(batch_files: DataFrame, batch: int, attempt: str) -> None:
-        batch_lines = lines.join(batch_files, "file_name", "left_semi")
-        typed = sales_ops.parse_sales(batch_lines)
-        typed.write.mode("errorifexists").partitionBy("year").parquet(f"{root}/data/batch={batch}/attempt={attempt}")
-
-    _run_batches(spark, root, lines, files, load, max_batches)
+    done = _committed_batches(spark, root)
+    first_batch = (done[-1] + 1) if done else 0
+    pending = pending_files(lines, files, _ledger(spark, root))
+    days = pending.select("day").distinct()
+    numbered_days = days.select(
+        "day", (F.dense_rank().over(Window.orderBy("day")) - 1 + F.lit(first_batch)).cast("long").alias("batch")
+    )
+    plan = materialize(pending.join(numbered_days, "day").select("file_name", "batch"))
+    batches = sorted(r.batch for r in plan.select("batch").distinct().collect())
+    if max_batches is not None:
+        batches = batches[:max_batches]
+    if batches:
+        attempt = uuid.uuid4().hex
+        typed = sales_ops.parse_sales(lines.join(plan, "file_name", "left_semi"))
+        typed.join(plan, "file_name").write.mode("errorifexists").partitionBy("batch", "year").parquet(
+            f"{root}/data/attempt={attempt}"
+        )
+        for batch in batches:
+            _record(spark, root, plan.where(F.col("batch") == batch), batch, attempt)
     return ingested_table(spark, root)
 
 

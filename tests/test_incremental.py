@@ -31,7 +31,9 @@ def test_ingest_resumes_after_stops(spark, sf001):
     assert first.select("file_name").distinct().count() == 1
     # A run that stopped after writing batch 1's data but before recording it in the ledger.
     partial = lines.join(lines.select("file_name").distinct().orderBy("file_name").limit(2), "file_name", "left_semi")
-    parse_sales(partial).write.partitionBy("year").parquet(f"{root}/data/batch=1/attempt=interrupted")
+    parse_sales(partial).withColumn("batch", F.lit(1).cast("long")).write.partitionBy("batch", "year").parquet(
+        f"{root}/data/attempt=interrupted"
+    )
     assert incremental.ingested_table(spark, root).count() == first.count()
     final = incremental.ingest_sales_files(spark, lines, files, root)
     again = incremental.ingest_sales_files(spark, lines, files, root)
