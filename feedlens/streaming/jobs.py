@@ -242,13 +242,16 @@ def error_rate_windows_stream(
 
 
 def client_sessions_stream(
-    spark, source, out, checkpoint, gap: str = "30 minutes", lateness: str = "2 hours", glob="*.parquet", max_files=None
+    spark, source, out, checkpoint, gap_seconds: int = 1800, lateness: str = "2 hours", glob="*.parquet", max_files=None
 ) -> None:
     """Client sessions (``session_window`` with an inactivity gap), appended when the watermark closes them.
 
-    Session state is kept per address and merged as requests arrive, so a busy address holds one
-    open session buffer, not its requests.
+    ``session_window`` starts a new session when the next request comes exactly one gap later;
+    the gap is widened by one microsecond so that, as in the batch sessions, exactly the gap
+    continues a session. Session state is kept per address and merged as requests arrive, so a
+    busy address holds one open session buffer, not its requests.
     """
+    gap = f"{gap_seconds} seconds 1 microsecond"
     timed = access_ops.parse_access_time(_access(spark, source, glob, max_files)).where(F.col("event_ts").isNotNull())
     sessions = (
         timed.withWatermark("event_ts", lateness)
