@@ -28,9 +28,12 @@ def read_text_lines(feed_table: DataFrame, feed: str) -> DataFrame:
     )
 
 
-def read_text_files(spark: SparkSession, path: str) -> DataFrame:
+def read_text_files(spark: SparkSession, path: str, repair_utf8: bool = True) -> DataFrame:
     """Read raw text files (a file, folder or glob) as ``(file_name, line_no, value)``.
 
+    With ``repair_utf8`` (the default) byte sequences that are not valid UTF-8 become U+FFFD, as a
+    text decoder would return them, so equal-looking keys cannot split on stray bytes.
+
     Spark splits large files into blocks read by different tasks and does not number lines. The
     line number is rebuilt without moving a file into one task: each block's rows are counted
     (a small table with one row per block), a running sum over a file's blocks gives the number of
@@ -42,7 +45,7 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("row_id"),
-        "value",
+        (F.make_valid_utf8("value") if repair_utf8 else F.col("value")).alias("value"),
     )
     blocks = raw.groupBy("file_name", "block_start").agg(
         F.count(F.lit(1)).alias("block_rows"), F.min("row_id").alias("first_row_id")

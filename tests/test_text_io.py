@@ -58,7 +58,7 @@ def test_read_text_files_numbers_lines_across_blocks(spark, scratch):
     with open(os.path.join(folder, "a.txt"), "wb") as f:
         f.write(b"\xef\xbb\xbfheader\r\nfirst\r\n\r\n" + b"".join(b"line %d\n" % i for i in range(3, 20003)) + b"last")
     with open(os.path.join(folder, "b.txt"), "wb") as f:
-        f.write(b"one\rtwo\n")
+        f.write(b"one\rtwo\nbad \xff byte\n")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
     try:
         rows = read_text_files(spark, folder).collect()
@@ -68,4 +68,4 @@ def test_read_text_files_numbers_lines_across_blocks(spark, scratch):
     b = {r.line_no: r.value for r in rows if r.file_name.endswith("b.txt")}
     assert len(a) == 20004 and a[2] == "first" and a[3] == "" and a[4] == "line 3" and a[20004] == "last"
     assert a[10004] == "line 10003"
-    assert b == {1: "one", 2: "two"}
+    assert b == {1: "one", 2: "two", 3: "bad \ufffd byte"}
