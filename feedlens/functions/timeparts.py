@@ -24,9 +24,3 @@ def utc_floor(ts: Column, seconds: int) -> Column:
     step = F.lit(seconds * MICROS_PER_SECOND).cast("bigint")
     micros = F.unix_micros(ts)
     return F.timestamp_micros(micros - F.pmod(micros, step))
-
-
-def whole_seconds_between(later: Column, earlier: Column) -> Column:
-    """``later - earlier`` in whole seconds, rounded down (towards minus infinity)."""
-    diff = F.unix_micros(later) - F.unix_micros(earlier)
-    return F.floor(diff / F.lit(MICROS_PER_SECOND)).cast("bigint")

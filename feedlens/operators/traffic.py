@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.timeparts import MICROS_PER_SECOND, utc_day, utc_floor, whole_seconds_between
+from feedlens.functions.timeparts import MICROS_PER_SECOND, utc_day, utc_floor
 from feedlens.operators.access import error_pct, is_error
 
 

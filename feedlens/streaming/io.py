@@ -119,8 +119,3 @@ def read_file_sink(spark: SparkSession, path: str, schema: T.StructType) -> Data
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path).select(*schema.fieldNames())
-
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
