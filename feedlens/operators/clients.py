@@ -92,3 +92,19 @@ def bot_traffic_share(timed: DataFrame, labels: DataFrame) -> DataFrame:
         F.col("unlabeled_requests").cast("bigint"),
         (F.col("bot_requests") / F.col("_all") * 100).alias("bot_pct"),
     )
+
+
+def bot_paths(requests: DataFrame, labels: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` paths (resource before '?') most requested by addresses whose latest label is bot.
+
+    Requests are counted per (address, path) before meeting the label table, so a busy crawler
+    becomes one row per path; ``clients`` is the number of labelled-bot addresses asking for it.
+    """
+    from feedlens.operators.access import resource_path
+
+    per = requests.groupBy("ip", resource_path(F.col("resource")).alias("path")).agg(F.count(F.lit(1)).alias("_n"))
+    bots = latest_client_labels(labels).where(F.col("label") == "bot").select("ip")
+    counts = per.join(bots, "ip", "left_semi").groupBy("path").agg(
+        F.sum("_n").cast("bigint").alias("requests"), F.count(F.lit(1)).alias("clients")
+    )
+    return counts.orderBy(F.desc("requests"), F.asc("path")).limit(n)

@@ -315,3 +315,17 @@ def sales_by_store(sales: DataFrame) -> DataFrame:
     return sales.groupBy(file_folder(F.col("file_name")).alias("store")).agg(
         F.count(F.lit(1)).alias("lines"), F.sum("price").alias("total")
     )
+
+
+def store_city_mix(sales: DataFrame) -> DataFrame:
+    """Each city's lines, total and share of its store's sales amount (store = file folder).
+
+    A store whose files carry many cities unlike its own points at misrouted or merged files.
+    The share is computed over the small (store, city) table; NULL when the store's total is 0.
+    """
+    per = sales.groupBy(file_folder(F.col("file_name")).alias("store"), "city").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("price").alias("total")
+    )
+    store_total = F.sum("total").over(Window.partitionBy("store"))
+    share = F.when(store_total != 0, F.col("total") / store_total * 100)
+    return per.select("store", "city", "lines", "total", share.alias("share_pct"))

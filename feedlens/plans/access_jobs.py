@@ -160,3 +160,7 @@ def bot_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 def client_clusters(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     return models.client_clusters(ops.parse_access_log(access_lines(spark, folder), with_rest=True), k)
+
+
+def bot_paths(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    return clients.bot_paths(requests(spark, folder), client_labels(spark, folder), n)

@@ -30,6 +30,7 @@ JOBS: dict[str, Job] = {
     "sales_forecast_next_year": sales_jobs.sales_forecast_next_year,
     "price_quantiles_by_city": sales_jobs.price_quantiles_by_city,
     "sales_by_store": sales_jobs.sales_by_store,
+    "store_city_mix": sales_jobs.store_city_mix,
     "parse_access_log": access_jobs.parse_access_log,
     "parse_access_time": access_jobs.parse_access_time,
     "request_stats": access_jobs.request_stats,
@@ -63,6 +64,7 @@ JOBS: dict[str, Job] = {
     "client_activity": access_jobs.client_activity,
     "latest_client_labels": access_jobs.latest_client_labels,
     "bot_traffic_share": access_jobs.bot_traffic_share,
+    "bot_paths": access_jobs.bot_paths,
     "approx_top_resources": access_jobs.approx_top_resources,
     "response_size_quantiles": access_jobs.response_size_quantiles,
     "sales_line_audit": quality_jobs.sales_line_audit,

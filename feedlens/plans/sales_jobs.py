@@ -87,3 +87,7 @@ def price_quantiles_by_city(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_by_store(spark: SparkSession, folder: str) -> DataFrame:
     return ops.sales_by_store(parsed_sales(spark, folder))
+
+
+def store_city_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.store_city_mix(parsed_sales(spark, folder))
