@@ -22,17 +22,19 @@ def stationary_rank(
     the dangling mass (a global sum per step), it iterates y <- 1 + d * P^T y, whose fixed point is
     proportional to the rank, and normalises once at the end. Only nodes with incoming edges are
     stored (every other node has y = 1), so a step is one left join of the edge table with y and
-    one aggregation by destination, with no action. Every ``iterations_per_checkpoint`` steps y is
-    checkpointed to the session's checkpoint directory (cutting lineage and surviving executor
-    loss), and iteration stops when the relative L1 change over a round drops below
-    ``tolerance``; the relative error is then below about tolerance / (1 - d).
+    one aggregation by destination, with no action.
+
+    Every ``iterations_per_checkpoint`` steps y is checkpointed to the session's checkpoint
+    directory (cutting lineage and surviving executor loss) and compared with the previous round.
+    The ratio of two successive round changes estimates how fast the error shrinks; when it is
+    below one, y jumps to the extrapolated limit of that geometric decay (Aitken-style
+    extrapolation, as in the PageRank acceleration literature) and iteration continues from
+    there. Iteration stops when the relative L1 change over a round drops below ``tolerance``.
     """
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_w"))
-    transfer = (
-        edges.join(out_weight, "src")
-        .select("src", "dst", (F.col("weight") / F.col("_w")).alias("_p"))
+    transfer = materialize(
+        edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_w")).alias("_p"))
     )
-    transfer = materialize(transfer)
     nodes = materialize(nodes.select("node").distinct())
 
     def step(y: DataFrame) -> DataFrame:
@@ -45,19 +47,23 @@ def stationary_rank(
 
     y = materialize(step(transfer.select(F.col("dst").alias("node"), F.lit(1.0).alias("y")).limit(0)))
     done = 1
+    last_change = None
     while done < max_iterations:
         before = y
         for _ in range(iterations_per_checkpoint):
             y = step(y)
         y = materialize(y)
         done += iterations_per_checkpoint
-        change = (
-            y.join(before.withColumnRenamed("y", "_y0"), "node")
-            .agg((F.sum(F.abs(F.col("y") - F.col("_y0"))) / F.sum("y")).alias("c"))
-            .first()["c"]
-        )
-        if change is None or change < tolerance:
+        paired = y.join(before.withColumnRenamed("y", "_y0"), "node")
+        stats = paired.agg(F.sum(F.abs(F.col("y") - F.col("_y0"))).alias("a"), F.sum("y").alias("s")).first()
+        if stats["a"] is None or stats["a"] / stats["s"] < tolerance:
             break
+        ratio = stats["a"] / last_change if last_change else None
+        last_change = stats["a"]
+        if ratio is not None and 0.0 < ratio < 0.999:
+            jump = ratio / (1.0 - ratio)
+            y = materialize(paired.select("node", (F.col("y") + (F.col("y") - F.col("_y0")) * F.lit(jump)).alias("y")))
+            last_change = None
     full = nodes.join(y, "node", "left").select("node", F.coalesce(F.col("y"), F.lit(1.0)).alias("y"))
     total = full.select(F.sum("y")).scalar()
     return full.select("node", (F.col("y") / total).alias("rank"))
