@@ -1,4 +1,4 @@
-"""Whole jobs in the shape of the original batch programs, plus their text and table exports."""
+"""End-to-end jobs (read lines, parse, report) and their text and table exports."""
 
 from __future__ import annotations
 
