@@ -9,6 +9,7 @@ import pytest
 from feedlens.operators import sales as ops
 from feedlens.operators import sales_quality as sq
 
+# Made-up dirty sales lines for the test, one per rule.
 # Each case: (line, expected (city, price) in the per-city view or None, expected year or None).
 CASES = [
     ("Date Ville Produit Prix", None, None),

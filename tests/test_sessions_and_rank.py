@@ -38,7 +38,7 @@ def test_gap_of_exactly_thirty_minutes_continues_a_session(spark):
 
 @pytest.mark.parametrize("slice_seconds", [60, 900, 86400])
 def test_a_long_session_spanning_many_slices_matches_brute_force(spark, slice_seconds):
-    # A busy address every 10 minutes for 20 hours, with one 2-hour pause, plus a quiet one.
+    # Made-up traffic: a busy address every 10 minutes for 20 hours, with one 2-hour pause, plus a quiet one.
     items = [("busy", s, f"/p{(s // 600) % 3}", 200) for s in range(0, 72000, 600) if not 30000 <= s < 37200]
     items += [("quiet", 5000, "/p0", 200), ("quiet", 9000, "/p1", 200)]
     got = sorted(tuple(r) for r in sessions.sessionize_clients(_rows(spark, items), slice_seconds=slice_seconds).collect())

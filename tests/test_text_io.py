@@ -54,6 +54,7 @@ def test_export_round_trip_and_refusal(spark, scratch):
 
 def test_read_text_files_numbers_lines_across_blocks(spark, scratch):
     folder = os.path.join(scratch, "raw")
+    # Made-up files: a BOM, CRLF and CR endings, an empty line and a deliberately invalid byte.
     os.makedirs(folder)
     with open(os.path.join(folder, "a.txt"), "wb") as f:
         f.write(b"\xef\xbb\xbfheader\r\nfirst\r\n\r\n" + b"".join(b"line %d\n" % i for i in range(3, 20003)) + b"last")
