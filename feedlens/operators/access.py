@@ -249,31 +249,57 @@ def user_agent_counts(requests_with_rest: DataFrame) -> DataFrame:
 def access_log_report(requests: DataFrame, n: int = 5) -> DataFrame:
     """Volume, error rate, top addresses, top resources and status counts as (section, key, value).
 
-    The caller should persist ``requests`` so the log is parsed once for the four sections; see
-    ``feedlens.plans.reports.access_log_report`` which does that and releases it afterwards.
+    One aggregation over GROUPING SETS ((ip), (resource), (status), ()) computes every count from
+    a single pass over the parsed requests: each row is expanded once per set inside the task and
+    partially aggregated before the shuffle. That aggregate (one row per distinct key, far smaller
+    than the log) is checkpointed to the shared directory, and the four sections read it: the log
+    is parsed once and no parsed rows are cached. Top sections keep ``n`` keys, ties broken by key
+    ascending.
     """
-    stats = request_stats(requests)
-    stats_rows = stats.select(
+    from feedlens.sources.storage import materialize
+
+    counts = materialize(
+        requests.groupingSets([["ip"], ["resource"], ["status"], []], "ip", "resource", "status").agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.count_if(is_error(F.col("status"))).alias("_e"),
+            F.grouping_id().alias("_gid"),
+        )
+    )
+    zero = requests.sparkSession.createDataFrame([(0, 0)], "_n bigint, _e bigint")
+    total = (
+        counts.where(F.col("_gid") == 7)
+        .select("_n", "_e")
+        .unionByName(zero)
+        .agg(F.sum("_n").alias("_n"), F.sum("_e").alias("_e"))
+    )
+    stats_rows = total.select(
         F.inline(
             F.array(
-                F.struct(F.lit("total_requests").alias("key"), F.col("total_requests").cast("double").alias("value")),
-                F.struct(F.lit("total_errors").alias("key"), F.col("total_errors").cast("double").alias("value")),
-                F.struct(F.lit("error_pct").alias("key"), F.col("error_pct").alias("value")),
+                F.struct(F.lit("total_requests").alias("key"), F.col("_n").cast("double").alias("value")),
+                F.struct(F.lit("total_errors").alias("key"), F.col("_e").cast("double").alias("value")),
+                F.struct(
+                    F.lit("error_pct").alias("key"),
+                    F.coalesce(error_pct(F.col("_e"), F.col("_n")), F.lit(0.0)).alias("value"),
+                ),
             )
         )
     ).select(F.lit("stats").alias("section"), "key", "value")
-    ips = top_ips(requests, n).select(
-        F.lit("top_ips").alias("section"), F.col("ip").alias("key"), F.col("requests").cast("double").alias("value")
+    ips = (
+        counts.where(F.col("_gid") == 3)
+        .orderBy(F.desc("_n"), F.asc("ip"))
+        .limit(n)
+        .select(F.lit("top_ips").alias("section"), F.col("ip").alias("key"), F.col("_n").cast("double").alias("value"))
     )
-    resources = top_resources(requests, n).select(
-        F.lit("top_resources").alias("section"),
-        F.col("resource").alias("key"),
-        F.col("requests").cast("double").alias("value"),
+    resources = (
+        counts.where(F.col("_gid") == 5)
+        .orderBy(F.desc("_n"), F.asc("resource"))
+        .limit(n)
+        .select(
+            F.lit("top_resources").alias("section"), F.col("resource").alias("key"), F.col("_n").cast("double").alias("value")
+        )
     )
-    statuses = status_distribution(requests).select(
-        F.lit("status").alias("section"),
-        F.col("status").cast("string").alias("key"),
-        F.col("requests").cast("double").alias("value"),
+    statuses = counts.where(F.col("_gid") == 6).select(
+        F.lit("status").alias("section"), F.col("status").cast("string").alias("key"), F.col("_n").cast("double").alias("value")
     )
     return stats_rows.unionByName(ips).unionByName(resources).unionByName(statuses)
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,17 +69,11 @@ def city_year_totals_export(spark: SparkSession, folder: str, out: str | None =
 def access_log_report(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """Volume, error rate, top addresses, top resources and status counts from one parse of the log.
 
-    The parsed requests (only the three columns the sections read) are persisted and shared by the
-    four sections; the small report is then checkpointed to the shared directory and the parse is
-    released, so the returned DataFrame no longer depends on the cache.
+    The parse feeds one grouping-sets aggregation shared by the four sections (see
+    ``feedlens.operators.access.access_log_report``); no parsed rows are cached.
     """
     parsed = access_ops.parse_access_log(access_feed(spark, folder)).select("ip", "resource", "status")
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        report = access_ops.access_log_report(parsed, n).checkpoint(eager=True)
-    finally:
-        parsed.unpersist()
-    return report
+    return access_ops.access_log_report(parsed, n)
 
 
 def access_partitioned_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
