@@ -1,8 +1,10 @@
 """Per-address behaviour features, a bot classifier and behaviour clusters (Spark MLlib).
 
 Features are one aggregation over the parsed requests (distinct counts use HyperLogLog sketches,
-so there is no row expansion for a busy address). Training data is the small labelled subset;
-scoring is a distributed transform of the feature table.
+so there is no row expansion for a busy address). The feature table, one row per address, is
+checkpointed before fitting: logistic regression and k-means pass over their input many times,
+and each pass would otherwise parse the whole log again. Training data is the small labelled
+subset; scoring is a distributed transform of the feature table.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions import access_fields as A
 from feedlens.operators.clients import latest_client_labels
+from feedlens.sources.storage import materialize
 
 # User agents of automated clients: crawlers, scanners, HTTP libraries and uptime probes.
 AUTOMATED_AGENT_PATTERN = r"(?i)(bot|crawl|spider|scan|curl|wget|python|go-http|probe|headless|java/|libwww|httpclient)"
@@ -100,8 +103,8 @@ def bot_classifier(requests_with_rest: DataFrame, labels: DataFrame) -> DataFram
     Returns ip, bot_score in [0, 1], is_bot (score >= 0.5) and whether the address is labelled.
     Labels only train the model; scores come from request behaviour alone.
     """
-    features = client_features(requests_with_rest)
-    model = train_bot_model(labelled_features(features, labels))
+    features = materialize(client_features(requests_with_rest))
+    model = train_bot_model(materialize(labelled_features(features, labels)))
     labelled = latest_client_labels(labels).select("ip", F.lit(True).alias("labeled"))
     return (
         score(model, features)
@@ -120,7 +123,7 @@ def client_clusters(requests_with_rest: DataFrame, k: int = 5, seed: int = 7) ->
 
     Returns ip, cluster and the features, so each cluster can be described by its averages.
     """
-    features = client_features(requests_with_rest)
+    features = materialize(client_features(requests_with_rest))
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="_raw", handleInvalid="keep"),

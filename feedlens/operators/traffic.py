@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.timeparts import MICROS_PER_SECOND, utc_day, utc_floor
 from feedlens.operators.access import error_pct, is_error
+from feedlens.sources.storage import materialize
 
 
 def _timed(timed: DataFrame) -> DataFrame:
@@ -61,9 +62,11 @@ def error_spike_minutes(timed: DataFrame, window_minutes: int = 60, min_errors:
     Rather than a window over one global ordering (one task), each minute with server errors sends
     its count to the ``window_minutes`` minutes that follow it, and the sums and sums of squares are
     aggregated per target minute; empty minutes add nothing, so they need not be materialised.
-    Counts are integers, so the variance is computed exactly as (n*ss - s^2) / n^2.
+    Counts are integers, so the variance is computed exactly as (n*ss - s^2) / n^2. The minute
+    series (one row per minute with traffic) is checkpointed, so the log is parsed once for its
+    three uses.
     """
-    per_minute = error_rate_per_minute(timed).select("minute", "server_errors")
+    per_minute = materialize(error_rate_per_minute(timed).select("minute", "server_errors"))
     first = per_minute.select(F.min("minute")).scalar()
     step = F.lit(60 * MICROS_PER_SECOND).cast("bigint")
     spread = per_minute.where(F.col("server_errors") > 0).select(
