@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.timeparts import utc_day
-from feedlens.operators.access import error_pct, is_error
+from feedlens.operators.access import error_pct, is_error, resource_path
 
 
 def client_activity(timed: DataFrame) -> DataFrame:
@@ -100,8 +100,6 @@ def bot_paths(requests: DataFrame, labels: DataFrame, n: int = 10) -> DataFrame:
     Requests are counted per (address, path) before meeting the label table, so a busy crawler
     becomes one row per path; ``clients`` is the number of labelled-bot addresses asking for it.
     """
-    from feedlens.operators.access import resource_path
-
     per = requests.groupBy("ip", resource_path(F.col("resource")).alias("path")).agg(F.count(F.lit(1)).alias("_n"))
     bots = latest_client_labels(labels).where(F.col("label") == "bot").select("ip")
     counts = per.join(bots, "ip", "left_semi").groupBy("path").agg(

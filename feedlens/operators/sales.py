@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlens.functions import sales_fields as S
+from feedlens.operators.sketches import grouped_distinct_estimate, grouped_quantiles
 
 SALES_SCHEMA = T.StructType(
     [
@@ -238,8 +239,6 @@ def distinct_products_per_city(sales: DataFrame) -> DataFrame:
 
 def approx_distinct_products_per_city(sales: DataFrame) -> DataFrame:
     """Line count and a HyperLogLog estimate of distinct products per city (fixed-size sketches)."""
-    from feedlens.operators.sketches import grouped_distinct_estimate
-
     est = grouped_distinct_estimate(sales.where(F.col("product").isNotNull()), ["city"], "product")
     return est.select("city", F.col("_rows").alias("lines"), F.col("_estimate").alias("products_est"))
 
@@ -282,8 +281,6 @@ def price_quantiles_by_city(sales: DataFrame) -> DataFrame:
     NaN is fed in as +Infinity and counted; a quantile landing on +Infinity is NaN when its target
     rank falls inside the NaN block at the top.
     """
-    from feedlens.operators.sketches import grouped_quantiles
-
     rows = sales.where(F.col("product").isNotNull()).select(
         "city",
         F.when(F.isnan("price"), F.lit(float("inf"))).otherwise(F.col("price")).alias("_price"),

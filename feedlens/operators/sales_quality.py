@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.text import fold_udf
-from feedlens.operators.sales import classify_sales_lines, sales_by_city_year
+from feedlens.operators.sales import classify_sales_lines, parse_sales, sales_by_city_year
 
 
 def sales_line_audit(lines: DataFrame) -> DataFrame:
@@ -122,8 +122,6 @@ def sales_file_redeliveries(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 def sales_by_city_year_deduplicated(lines: DataFrame, files: DataFrame) -> DataFrame:
     """``sales_by_city_year`` over the lines of every file that is not a redelivery."""
-    from feedlens.operators.sales import parse_sales
-
     redelivered = sales_file_redeliveries(lines, files).select("file_name")
     kept = lines.join(redelivered, "file_name", "left_anti")
     return sales_by_city_year(parse_sales(kept))
