@@ -88,3 +88,22 @@ def test_sample_job_repeats_across_runs(spark):
     first = sorted(map(tuple, access_jobs.sample_requests_by_status(spark, folder, 0.05, 11).collect()))
     second = sorted(map(tuple, access_jobs.sample_requests_by_status(spark, folder, 0.05, 11).collect()))
     assert first == second and len(first) > 0
+
+
+def test_price_quantiles_and_distinct_products_meet_bounds(spark):
+    lines = spark.read.parquet(os.path.join(data_root(), "sf0.1", "sales_feed.parquet")).select("file_name", "line_no", "value")
+    sales = sales_ops.parse_sales(lines).cache()
+    prices: dict[str, list] = {}
+    products: dict[str, set] = {}
+    for r in sales.where(F.col("product").isNotNull()).select("city", "price", "product").collect():
+        prices.setdefault(r.city, []).append(r.price)
+        products.setdefault(r.city, set()).add(r.product)
+    for row in sales_ops.price_quantiles_by_city(sales).collect():
+        values = prices[row.city]
+        assert row.lines == len(values)
+        assert _rank_ok(values, row.p50, 0.5, 0.01) and _rank_ok(values, row.p90, 0.9, 0.01), row
+    for row in sales_ops.approx_distinct_products_per_city(sales).collect():
+        exact = len(products[row.city])
+        assert row.lines == len(prices[row.city])
+        assert abs(row.products_est - exact) <= max(0.05 * exact, 2), (row, exact)
+    sales.unpersist()
