@@ -201,19 +201,19 @@ def _four_digit_years(sales: DataFrame) -> DataFrame:
 def city_year_growth(sales: DataFrame) -> DataFrame:
     """Each (city, four-digit year) total with the previous calendar year's total and the change.
 
-    The previous year is matched exactly (year - 1); gaps are not filled. ``growth_pct`` is
-    (total - prev) / |prev| * 100, NULL when there is no previous row or it is 0.
+    The previous year must be exactly year - 1; gaps are not filled. ``growth_pct`` is
+    (total - prev) / |prev| * 100, NULL when there is no previous row or it is 0. A ``lag`` over
+    each city's years (a window of at most one row per year) replaces a self-join.
     """
     cur = _four_digit_years(sales).withColumn("_y", F.col("year").cast("int"))
-    prev = cur.select(
-        F.col("city").alias("_pcity"), (F.col("_y") + 1).alias("_py"), F.col("total").alias("prev_total")
-    )
-    joined = cur.join(prev, (cur["city"] == prev["_pcity"]) & (cur["_y"] == prev["_py"]), "left")
+    w = Window.partitionBy("city").orderBy("_y")
+    prev_total = F.when(F.lag("_y").over(w) == F.col("_y") - 1, F.lag("total").over(w))
+    with_prev = cur.withColumn("prev_total", prev_total)
     growth = F.when(
         F.col("prev_total").isNotNull() & (F.col("prev_total") != 0),
         (F.col("total") - F.col("prev_total")) / F.abs(F.col("prev_total")) * 100,
     )
-    return joined.select("city", "year", "total", "prev_total", growth.alias("growth_pct"))
+    return with_prev.select("city", "year", "total", "prev_total", growth.alias("growth_pct"))
 
 
 def city_share_of_sales(sales: DataFrame) -> DataFrame:
