@@ -2,7 +2,8 @@
 
 Files are taken in delivery order: a batch is every not-yet-loaded file delivered on one UTC day
 (files missing from ``feed_files`` come last). Batch data is written into a new attempt folder
-and only then are the batch's files and that attempt recorded in a ledger (``ledger/batch=k``). Readers see the recorded attempt of each committed batch only. A stop at any
+and only then are the batch's files recorded in a ledger folder named for the batch and the
+attempt (``ledger/batch=k/attempt=<id>``). Readers see the recorded attempt of each committed batch only. A stop at any
 point therefore leaves either a committed batch or an unrecorded attempt that readers ignore and
 the next run replaces with a fresh attempt; files recorded in the ledger are never loaded again,
 and nothing already written is deleted.
@@ -64,9 +65,12 @@ def _next_batch(pending: DataFrame) -> DataFrame | None:
 
 
 def _record(spark: SparkSession, root: str, batch_files: DataFrame, batch: int, attempt: str) -> None:
-    batch_files.select("file_name", F.lit(attempt).alias("attempt")).write.mode("errorifexists").parquet(
-        f"{root}/ledger/batch={batch}"
-    )
+    """Commit batch ``batch`` as written by ``attempt``.
+
+    Each ledger write goes to its own ``batch=k/attempt=<id>`` folder, so a write interrupted by a
+    crash (which leaves no committed files) never blocks the retry.
+    """
+    batch_files.select("file_name").write.mode("errorifexists").parquet(f"{root}/ledger/batch={batch}/attempt={attempt}")
 
 
 def _committed(spark: SparkSession, root: str) -> DataFrame:

@@ -41,6 +41,9 @@ def test_ingest_resumes_after_stops(spark, sf001):
     assert_same_rows(final.collect(), want)
     assert again.count() == len(want)
     assert len(os.listdir(f"{root}/ledger")) == n_files
+    # A ledger write cut short by a crash leaves a folder without committed files; it must not block.
+    os.makedirs(f"{root}/ledger/batch={n_files}/attempt=interrupted/_temporary")
+    assert incremental.ingest_sales_files(spark, lines, files, root).count() == len(want)
 
 
 def test_upsert_matches_totals_whatever_the_batching(spark, sf001):
