@@ -1,12 +1,12 @@
 """Incremental loading of delivered sales files, resumable after a stop without loss or duplicates.
 
 Files are taken in delivery order: a batch is every not-yet-loaded file delivered on one UTC day
-(files missing from ``feed_files`` come last). Batch data is written into a new attempt folder
+(files missing from ``feed_files`` come last). Batch data is written into a new attempt folder,
 and only then are the batch's files recorded in a ledger folder named for the batch and the
-attempt (``ledger/batch=k/attempt=<id>``). Readers see the recorded attempt of each committed batch only. A stop at any
-point therefore leaves either a committed batch or an unrecorded attempt that readers ignore and
-the next run replaces with a fresh attempt; files recorded in the ledger are never loaded again,
-and nothing already written is deleted.
+attempt (``ledger/batch=k/attempt=<id>``). Readers see the recorded attempt of each committed
+batch only. A stop at any point therefore leaves either a committed batch or an unrecorded
+attempt that readers ignore and the next run replaces with a fresh attempt; files recorded in
+the ledger are never loaded again, and nothing already written is deleted.
 """
 
 from __future__ import annotations
