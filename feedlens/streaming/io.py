@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlens.sources.storage import path_exists
@@ -34,6 +35,25 @@ def stream_table(
     return reader.parquet(folder)
 
 
+def stream_text_lines(
+    spark: SparkSession, folder: str, name_glob: str = "*", max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """A stream of raw text lines from files landing in ``folder``: (file_name, line_no, value).
+
+    Each new file is read once, whole, by the trigger that sees it; CR, LF and CRLF end lines and
+    invalid UTF-8 becomes U+FFFD. A stream has no global line order, so ``line_no`` is NULL; jobs
+    that need positions read the delivered line tables instead.
+    """
+    reader = spark.readStream.option("pathGlobFilter", name_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.text(folder).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.lit(None).cast("bigint").alias("line_no"),
+        F.make_valid_utf8("value").alias("value"),
+    )
+
+
 def _write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (never replacing an existing one)."""
     jvm = spark.sparkContext._jvm

@@ -18,7 +18,7 @@ from feedlens.operators import access as access_ops
 from feedlens.operators import sales as sales_ops
 from feedlens.operators import sales_quality
 from feedlens.sources.storage import fresh_output_dir
-from feedlens.streaming.io import ResultTable, read_file_sink, run_to_completion, stream_table
+from feedlens.streaming.io import ResultTable, read_file_sink, run_to_completion, stream_table, stream_text_lines
 
 SALES_FEED_SCHEMA = T.StructType(
     [
@@ -121,6 +121,13 @@ def sales_city_totals_stream(spark, source, out, checkpoint, glob="*.parquet", m
     run_to_completion(totals.writeStream.outputMode("complete").foreachBatch(sink.write_batch), checkpoint)
 
 
+def sales_text_city_totals_stream(spark, landing, out, checkpoint, glob="*", max_files=None) -> None:
+    """Running total per city over raw sales text files as they land in ``landing``."""
+    totals = sales_ops.sales_by_city(sales_ops.parse_sales(stream_text_lines(spark, landing, glob, max_files)))
+    sink = ResultTable(out)
+    run_to_completion(totals.writeStream.outputMode("complete").foreachBatch(sink.write_batch), checkpoint)
+
+
 def sales_city_year_totals_stream(spark, source, out, checkpoint, glob="*.parquet", max_files=None) -> None:
     """Running total per (city, year) for lines with a usable year."""
     totals = sales_ops.city_year_totals(sales_ops.parse_sales(_sales(spark, source, glob, max_files)))
