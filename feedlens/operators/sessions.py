@@ -151,3 +151,49 @@ def resource_transitions(timed: DataFrame, gap_seconds: int = 1800, slice_second
     return per_session.groupBy("from_path", "to_path").agg(
         F.sum("_n").cast("bigint").alias("transitions"), F.count(F.lit(1)).alias("sessions")
     )
+
+
+def reaches_goal(path: Column, goals: tuple[str, ...]) -> Column:
+    """Whether a path is one of the goal paths or lies below one ('/checkout' matches '/checkout/pay')."""
+    hit = F.lit(False)
+    for goal in goals:
+        hit = hit | (path == F.lit(goal)) | path.startswith(goal.rstrip("/") + "/")
+    return hit
+
+
+def session_conversion(
+    timed: DataFrame,
+    goals: tuple[str, ...] = ("/checkout", "/orders"),
+    gap_seconds: int = 1800,
+    slice_seconds: int = 900,
+) -> DataFrame:
+    """Per entry path, how many sessions reach a goal path (checkout or orders by default).
+
+    A session's entry path is the path of its first request (by event time, file name, line number,
+    path); it converts when any of its requests is a goal path. Requests are reduced to one row per
+    (ip, instant), keeping the instant's first path and whether it hit a goal, then sessions come
+    from the same instant/slice/run levels as ``sessionize_clients``.
+    """
+    instants = materialize(
+        _rows(timed)
+        .groupBy("ip", "event_ts")
+        .agg(
+            F.min(F.struct(*TIE_ORDER)).getField("path").alias("_first_path"),
+            F.max(reaches_goal(F.col("path"), goals)).alias("_goal"),
+        )
+    )
+    starts = _instant_sessions(instants.select("ip", "event_ts"), gap_seconds, slice_seconds)
+    per_session = (
+        instants.join(starts.drop("_b"), ["ip", "event_ts"])
+        .groupBy("ip", "session_start")
+        .agg(
+            F.min(F.struct("event_ts", "_first_path")).getField("_first_path").alias("entry_path"),
+            F.max("_goal").alias("_converted"),
+        )
+    )
+    per_entry = per_session.groupBy("entry_path").agg(
+        F.count(F.lit(1)).alias("sessions"), F.count_if("_converted").alias("converted")
+    )
+    return per_entry.select(
+        "entry_path", "sessions", "converted", (F.col("converted") / F.col("sessions") * 100).alias("conversion_pct")
+    )

@@ -164,3 +164,7 @@ def client_clusters(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
 
 def bot_paths(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     return clients.bot_paths(requests(spark, folder), client_labels(spark, folder), n)
+
+
+def session_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    return sessions.session_conversion(timed_requests(spark, folder))

@@ -51,6 +51,7 @@ JOBS: dict[str, Job] = {
     "sessionize_clients": access_jobs.sessionize_clients,
     "resource_transitions": access_jobs.resource_transitions,
     "resource_rank": access_jobs.resource_rank,
+    "session_conversion": access_jobs.session_conversion,
     "bot_classifier": access_jobs.bot_classifier,
     "client_clusters": access_jobs.client_clusters,
     "request_stats_by_day": access_jobs.request_stats_by_day,

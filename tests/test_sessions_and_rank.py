@@ -107,3 +107,17 @@ def test_requests_sharing_an_instant_follow_file_line_and_path_order(spark):
     assert got == [("/a", "/b", 1, 1), ("/b", "/c", 1, 1), ("/c", "/d", 1, 1), ("/d", "/d", 1, 1)]
     one = sessions.sessionize_clients(df).collect()
     assert [(r.requests, r.resources) for r in one] == [(5, 4)]
+
+
+def test_session_conversion_counts_sessions_by_entry_path(spark):
+    # Made-up visits: one converts below /checkout, one only visits a look-alike path.
+    items = [
+        ("a", 0, "/index.html", 200),
+        ("a", 60, "/checkout/pay?x=1", 200),
+        ("a", 10000, "/index.html", 200),
+        ("a", 10060, "/checkouts", 200),
+        ("b", 0, "/cart", 200),
+        ("b", 30, "/orders", 404),
+    ]
+    got = sorted(tuple(r) for r in sessions.session_conversion(_rows(spark, items)).collect())
+    assert got == [("/cart", 1, 1, 100.0), ("/index.html", 2, 1, 50.0)]
