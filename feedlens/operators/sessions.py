@@ -15,7 +15,8 @@ instead, none of which gathers an address's requests:
    the previous run of the address when it starts at most the gap after that run's end.
 
 Transitions additionally order requests that share an instant by file name, line number and
-path; that window is partitioned by (ip, event time), i.e. one second of one address.
+path; that window is partitioned by (ip, event time), i.e. one second of one address, and holds
+distinct records only (repeated deliveries of a record collapse into a count first).
 """
 
 from __future__ import annotations
@@ -103,13 +104,32 @@ def resource_transitions(timed: DataFrame, gap_seconds: int = 1800, slice_second
     between two instants joins the last request of one to the first of the next when both belong
     to the same session. Both are aggregated per (ip, instant) in one pass and checkpointed.
     """
-    rows = _rows(timed)
+    # Copies of a record are identical, so they collapse into one row with a multiplicity ``_k``:
+    # consecutive copies form (path, path) pairs, k - 1 of them, and only distinct records are
+    # ordered, so a record delivered a million times never lands in one window.
+    records = _rows(timed).groupBy("ip", "event_ts", *TIE_ORDER).agg(F.count(F.lit(1)).alias("_k"))
     w = Window.partitionBy("ip", "event_ts").orderBy(*TIE_ORDER)
     order = F.struct(*TIE_ORDER)
+    steps = records.select(
+        "ip",
+        "event_ts",
+        F.lag("path").over(w).alias("from_path"),
+        F.col("path").alias("to_path"),
+        F.lit(1).cast("bigint").alias("_n"),
+        order.alias("_o"),
+    )
+    repeats = records.where(F.col("_k") > 1).select(
+        "ip",
+        "event_ts",
+        F.col("path").alias("from_path"),
+        F.col("path").alias("to_path"),
+        (F.col("_k") - 1).alias("_n"),
+        order.alias("_o"),
+    )
     per_instant_pairs = materialize(
-        rows.withColumn("from_path", F.lag("path").over(w))
-        .groupBy("ip", "event_ts", "from_path", F.col("path").alias("to_path"))
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias("_first"), F.max(order).alias("_last"))
+        steps.unionByName(repeats)
+        .groupBy("ip", "event_ts", "from_path", "to_path")
+        .agg(F.sum("_n").alias("_n"), F.min("_o").alias("_first"), F.max("_o").alias("_last"))
     )
     instants = per_instant_pairs.groupBy("ip", "event_ts").agg(
         F.min("_first").getField("path").alias("_first_path"), F.max("_last").getField("path").alias("_last_path")

@@ -121,3 +121,14 @@ def test_session_conversion_counts_sessions_by_entry_path(spark):
     ]
     got = sorted(tuple(r) for r in sessions.session_conversion(_rows(spark, items)).collect())
     assert got == [("/cart", 1, 1, 100.0), ("/index.html", 2, 1, 50.0)]
+
+
+def test_many_copies_of_one_record_give_self_pairs(spark):
+    # Made-up deliveries: one record repeated 50 times, then two neighbours.
+    rows = [("a", T0, "f.log", 1, "/a", 200)] * 50
+    rows += [("a", T0, "f.log", 2, "/b", 200)]
+    rows += [("a", T0 + dt.timedelta(seconds=10), "f.log", 3, "/c", 200)] * 3
+    df = spark.createDataFrame(rows, "ip string, event_ts timestamp, file_name string, line_no bigint, resource string, status int")
+    got = sorted(tuple(r) for r in sessions.resource_transitions(df).collect())
+    assert got == [("/a", "/a", 49, 1), ("/a", "/b", 1, 1), ("/b", "/c", 1, 1), ("/c", "/c", 2, 1)]
+    assert [(r.requests, r.resources) for r in sessions.sessionize_clients(df).collect()] == [(54, 3)]
