@@ -107,3 +107,22 @@ def test_price_quantiles_and_distinct_products_meet_bounds(spark):
         assert row.lines == len(prices[row.city])
         assert abs(row.products_est - exact) <= max(0.05 * exact, 2), (row, exact)
     sales.unpersist()
+
+
+def test_heavy_hitters_with_one_resource_holding_a_third(spark):
+    # Made-up skewed traffic: '/hot' is a third of all requests, '/warm' 1.2%, '/cool' 0.4%,
+    # the rest spread over many rarely requested paths, across many partitions.
+    n = 60_000
+    df = spark.range(n).repartition(16).select(
+        F.when(F.col("id") % 3 == 0, F.lit("/hot"))
+        .when(F.col("id") % 1000 < 18, F.lit("/warm"))
+        .when(F.col("id") % 1000 < 24, F.lit("/cool"))
+        .otherwise(F.concat(F.lit("/p"), (F.col("id") % 20_000).cast("string")))
+        .alias("resource")
+    )
+    exact = {r.resource: r.c for r in df.groupBy("resource").agg(F.count(F.lit(1)).alias("c")).collect()}
+    got = {r.resource: r.requests_est for r in sketches.approx_top_resources(df).collect()}
+    assert exact["/warm"] >= 0.01 * n and exact["/cool"] < 0.005 * n
+    assert {k for k, c in exact.items() if c >= 0.01 * n} == {"/hot", "/warm"}
+    assert {"/hot", "/warm"} <= set(got) and "/cool" not in got
+    assert all(exact[k] >= 0.005 * n and abs(got[k] - exact[k]) <= 0.001 * n for k in got)
