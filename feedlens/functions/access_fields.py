@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 ACCESS_LINE_PATTERN = r'^(\S+) - (\S+) \[(\S+ \+\d{4})\] "(\S+) (\S+) (\S+)" (\d+) (\S+)'
 
 # A response size: an optionally signed run of ASCII digits.
-SIZE_PATTERN = r"^[+-]?[0-9]+$"
+SIZE_PATTERN = r"^[+-]?[0-9]+\z"
 
 # The local time of a log line, 'dd/Mon/yyyy:HH:MM:SS +hhmm', with month names in this case only.
 LOG_TIME_PATTERN = (
     r"^[0-9]{2}/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{4}:"
-    r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9] \+([01][0-9]|2[0-3])[0-5][0-9]$"
+    r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9] \+([01][0-9]|2[0-3])[0-5][0-9]\z"
 )
 
 # Month abbreviations in calendar order; a month's number is its position in this string / 3.
@@ -41,11 +41,6 @@ def matched_tokens(value: Column) -> Column:
     return F.split(F.regexp_extract(value, ACCESS_LINE_PATTERN, 0), " ")
 
 
-def matched_length(value: Column) -> Column:
-    """Length in characters of the matched prefix, 0 when the line does not match."""
-    return F.length(F.regexp_extract(value, ACCESS_LINE_PATTERN, 0))
-
-
 def status_value(status_token: Column) -> Column:
     """Status as INT; NULL when it overflows 32 bits. Leading zeros are allowed, no range check."""
     return status_token.try_cast("int")

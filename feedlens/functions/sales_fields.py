@@ -16,12 +16,13 @@ STRIP_CHARS = "".join(chr(code) for code in range(0x21))
 # Separators between tokens: runs of space, tab, LF, VT, FF and CR.
 TOKEN_SEPARATOR = r"[ \t\n\x0B\f\r]+"
 
+# ``\z`` ends a pattern at the very end; ``$`` would also match before a final line separator.
 # A price token: optional sign, then digits with an optional fraction (or a bare fraction), an
 # optional exponent and an optional d/f type suffix; or a signed NaN/Infinity spelled exactly so.
-PRICE_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)$"
+PRICE_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)\z"
 
 # A strict ISO calendar date yyyy-mm-dd (validity of the day is checked by the date cast).
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # A date token whose first four characters are ASCII digits: its fallback year.
 LEADING_YEAR_PATTERN = r"^[0-9]{4}"

@@ -307,14 +307,21 @@ def access_log_report(requests: DataFrame, n: int = 5) -> DataFrame:
 def sample_requests_by_status(requests: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """Bernoulli sample: each parsed request is kept independently with probability ``fraction``.
 
-    The same fraction applies to every status code, so each status is sampled in proportion.
-    Spark seeds each partition from ``seed`` and its index and draws per row in order; rows that
-    came through a shuffle arrive in no fixed order, so each partition is sorted first (a local
-    sort, no shuffle). Equal rows are identical, so the same input and seed give the same rows,
-    also when a lost task is recomputed.
+    A hash of the seed, the request's position and its copy number decides, so the same seed and input give the
+    same rows however they are partitioned. Only positions delivered more than once are counted out.
     """
-    ordered = requests.select(*REQUEST_FIELDS).sortWithinPartitions(*REQUEST_FIELDS)
-    return ordered.sample(withReplacement=False, fraction=fraction, seed=seed)
+    rows = requests.select(*REQUEST_FIELDS)
+    position = ["file_name", "line_no"]
+
+    def drawn(copy: Column) -> Column:
+        return F.pmod(F.xxhash64(F.lit(seed), *position, copy), F.lit(1 << 40)) < int(fraction * (1 << 40))
+
+    repeated = rows.groupBy(*position).count().where(F.col("count") > 1).select(*[F.col(c).alias(f"_{c}") for c in position])
+    same = F.col("file_name").eqNullSafe(F.col("_file_name")) & F.col("line_no").eqNullSafe(F.col("_line_no"))
+    once = rows.where(drawn(F.lit(1).cast("long"))).join(repeated, same, "left_anti")
+    copies = rows.join(repeated, same, "left_semi").groupBy(*REQUEST_FIELDS).agg(F.count(F.lit(1)).alias("_n"))
+    copies = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n")))).where(drawn(F.col("_copy")))
+    return once.unionByName(copies.select(*REQUEST_FIELDS))
 
 
 def top_ips_per_day(timed: DataFrame, n: int = 5) -> DataFrame:

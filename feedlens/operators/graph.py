@@ -64,6 +64,8 @@ def stationary_rank(
             jump = ratio / (1.0 - ratio)
             y = materialize(paired.select("node", (F.col("y") + (F.col("y") - F.col("_y0")) * F.lit(jump)).alias("y")))
             last_change = None
+    else:
+        raise RuntimeError(f"the rank didn't converge to {tolerance} within {max_iterations} steps; a lower damping needs fewer")
     full = nodes.join(y, "node", "left").select("node", F.coalesce(F.col("y"), F.lit(1.0)).alias("y"))
     total = full.select(F.sum("y")).scalar()
     return full.select("node", (F.col("y") / total).alias("rank"))

@@ -171,16 +171,17 @@ def daily_sales_totals(sales: DataFrame) -> DataFrame:
 def city_year_rollup(sales: DataFrame) -> DataFrame:
     """Totals per (city, year), a subtotal per city and a grand total, told apart by ``level``.
 
-    One ROLLUP aggregation computes the three levels in a single pass; ``grouping_id`` names the
-    level, since no data key is ever NULL.
+    The subtotals add up the totals per city and year, whose shuffle Spark reuses. The grand total is
+    always there, with a NULL total if there are no sales.
     """
-    rolled = (
-        sales.where(F.col("year").isNotNull())
-        .rollup("city", "year")
-        .agg(F.sum("price").alias("total"), F.grouping_id().alias("_gid"))
+    totals = sales.where(F.col("year").isNotNull()).groupBy("city", "year").agg(F.sum("price").alias("total"))
+    none = F.lit(None).cast("string")
+    cities = totals.groupBy("city").agg(F.sum("total").alias("total"))
+    return (
+        totals.select(F.lit("city_year").alias("level"), "city", "year", "total")
+        .unionByName(cities.select(F.lit("city").alias("level"), "city", none.alias("year"), "total"))
+        .unionByName(totals.agg(F.sum("total").alias("total")).select(F.lit("all").alias("level"), none.alias("city"), none.alias("year"), "total"))
     )
-    level = F.when(F.col("_gid") == 0, "city_year").when(F.col("_gid") == 1, "city").otherwise("all")
-    return rolled.select(level.alias("level"), "city", "year", "total")
 
 
 def top_cities_per_year(sales: DataFrame, n: int = 3) -> DataFrame:
@@ -195,7 +196,7 @@ def top_cities_per_year(sales: DataFrame, n: int = 3) -> DataFrame:
 
 
 def _four_digit_years(sales: DataFrame) -> DataFrame:
-    return city_year_totals(sales).where(F.col("year").rlike("^[0-9]{4}$"))
+    return city_year_totals(sales).where(F.col("year").rlike(r"^[0-9]{4}\z"))
 
 
 def city_year_growth(sales: DataFrame) -> DataFrame:
@@ -286,16 +287,14 @@ def price_quantiles_by_city(sales: DataFrame) -> DataFrame:
         F.when(F.isnan("price"), F.lit(float("inf"))).otherwise(F.col("price")).alias("_price"),
         F.isnan("price").cast("int").alias("_nan"),
     )
-    q = grouped_quantiles(rows, ["city"], "_price", [0.5, 0.9], kind="double")
-    nans = rows.groupBy("city").agg(F.sum("_nan").alias("_nans"))
-    joined = q.join(nans, "city")
+    found = grouped_quantiles(rows, ["city"], "_price", [0.5, 0.9], kind="double", sums=("_nan",))
 
     def pick(name: str, fraction: float) -> Column:
         value = F.col(name)
-        in_nan_block = F.col("_nans") > (1 - fraction) * F.col("_rows")
+        in_nan_block = F.col("_nan") > (1 - fraction) * F.col("_rows")
         return F.when((value == float("inf")) & in_nan_block, F.lit(float("nan"))).otherwise(value)
 
-    return joined.select("city", F.col("_rows").alias("lines"), pick("_q0", 0.5).alias("p50"), pick("_q1", 0.9).alias("p90"))
+    return found.select("city", F.col("_rows").alias("lines"), pick("_q0", 0.5).alias("p50"), pick("_q1", 0.9).alias("p90"))
 
 
 def file_folder(file_name: Column) -> Column:

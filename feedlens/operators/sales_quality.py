@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.text import fold_udf
@@ -82,14 +82,38 @@ def file_fingerprints(lines: DataFrame) -> DataFrame:
     )
 
 
+def by_position(lines: DataFrame, span: int = 100_000) -> DataFrame:
+    """``lines`` with ``line_no`` replaced by the line's place in its file, from 1.
+
+    Lines are numbered within spans of line numbers and moved on by what earlier spans hold, so no
+    task sorts a whole file.
+    """
+    spans = lines.select("file_name", "line_no", "value", F.floor(F.col("line_no") / span).alias("_span"))
+    before = Window.partitionBy("file_name").orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = spans.groupBy("file_name", "_span").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = offsets.select("file_name", "_span", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("file_name", "_span").orderBy("line_no", "value"))
+    numbered = spans.withColumn("_place", place).join(offsets, ["file_name", "_span"])
+    return numbered.select("file_name", (F.col("_before") + F.col("_place")).alias("line_no"), "value")
+
+
+def lookalikes(lines: DataFrame) -> DataFrame:
+    """Files that have as many lines with the same values as another file, in any order."""
+    h = F.xxhash64("value")
+    totals = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("_n"), F.sum(h.cast("decimal(38,0)")).alias("_sum"), F.bit_xor(F.xxhash64(F.lit("lines"), "value")).alias("_xor"))
+    shared = totals.groupBy("_n", "_sum", "_xor").count().where(F.col("count") > 1).drop("count")
+    return totals.join(shared, ["_n", "_sum", "_xor"], "left_semi").select("file_name")
+
+
 def sales_file_redeliveries(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Files delivered again with identical content, each with the file it repeats.
 
-    Files with equal fingerprints form a group; the original is the earliest ``delivered_at``
+    Only the order of lines counts, not their numbers. Files with equal fingerprints form a group; the original is the earliest ``delivered_at``
     (files without a delivery time last, then by file name in byte order). Every candidate is then
     checked line by line against its original, so a hash collision can never report a file whose
     content differs.
     """
+    lines = by_position(lines.join(lookalikes(lines), "file_name", "left_semi"))
     fp = file_fingerprints(lines)
     delivered = files.select("file_name", "delivered_at").dropDuplicates(["file_name"])
     ranked = fp.join(delivered, "file_name", "left").withColumn(

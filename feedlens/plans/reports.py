@@ -10,26 +10,20 @@ from feedlens.functions.timeparts import utc_day
 from feedlens.operators import access as access_ops
 from feedlens.operators import sales as sales_ops
 from feedlens.sources.storage import fresh_output_dir, path_exists, write_table
-from feedlens.sources.tables import access_feed, load_table, spread_lines
+from feedlens.sources.tables import access_feed, load_table
 from feedlens.sources.text_lines import read_text_lines as lines_of
 
 
-def read_text_lines(spark: SparkSession, folder: str, feed: str | None = None, spread: bool = False) -> DataFrame:
+def read_text_lines(spark: SparkSession, folder: str, feed: str | None = None) -> DataFrame:
     """Delivered lines of one feed ('sales' or 'access'), or of both when ``feed`` is None.
 
     Each row keeps its file name and line position; one trailing CR is removed from the text.
-    ``spread`` spreads an under-partitioned table over all cores, which pays off only when an
-    expensive per-line step (parsing) follows; a plain read leaves the scan as it is.
     """
-    def table(name: str) -> DataFrame:
-        raw = load_table(spark, folder, name)
-        return spread_lines(raw) if spread else raw
-
     parts = []
     if feed in (None, "sales"):
-        parts.append(lines_of(table("sales_feed"), "sales"))
+        parts.append(lines_of(load_table(spark, folder, "sales_feed"), "sales"))
     if feed in (None, "access"):
-        parts.append(lines_of(table("access_feed"), "access"))
+        parts.append(lines_of(load_table(spark, folder, "access_feed"), "access"))
     if not parts:
         raise ValueError(f"unknown feed {feed!r}; expected 'sales' or 'access'")
     out = parts[0]
@@ -40,12 +34,12 @@ def read_text_lines(spark: SparkSession, folder: str, feed: str | None = None, s
 
 def city_sales_report(spark: SparkSession, folder: str) -> DataFrame:
     """Read every delivered sales line as text, clean and type it, and total the price per city."""
-    return sales_ops.sales_by_city(sales_ops.parse_sales(read_text_lines(spark, folder, "sales", spread=True)))
+    return sales_ops.sales_by_city(sales_ops.parse_sales(read_text_lines(spark, folder, "sales")))
 
 
 def city_year_sales_report(spark: SparkSession, folder: str) -> DataFrame:
     """Read every sales line as text and total per city and year, in joined 'city_year' key order."""
-    return sales_ops.sales_by_city_year(sales_ops.parse_sales(read_text_lines(spark, folder, "sales", spread=True)))
+    return sales_ops.sales_by_city_year(sales_ops.parse_sales(read_text_lines(spark, folder, "sales")))
 
 
 def export_totals(totals: DataFrame, path: str) -> DataFrame:
@@ -69,7 +63,7 @@ def export_totals(totals: DataFrame, path: str) -> DataFrame:
 
 def city_year_totals_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Export per-city-per-year totals as a text folder (a new folder under the shared directory by default)."""
-    totals = sales_ops.sales_by_city_year(sales_ops.parse_sales(read_text_lines(spark, folder, "sales", spread=True)))
+    totals = sales_ops.sales_by_city_year(sales_ops.parse_sales(read_text_lines(spark, folder, "sales")))
     return export_totals(totals, out or fresh_output_dir(spark, "city_year_totals"))
 
 
@@ -93,7 +87,7 @@ def access_partitioned_export(spark: SparkSession, folder: str, out: str | None
     timed = access_ops.parse_access_time(access_feed(spark, folder))
     rows = timed.withColumn("day", utc_day(F.col("event_ts")))
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
-    return spark.read.parquet(path).select(*rows.columns)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def write_report(df: DataFrame, spark: SparkSession, label: str, out: str | None) -> DataFrame:

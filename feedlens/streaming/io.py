@@ -13,8 +13,9 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -125,6 +126,35 @@ class ResultTable:
         return table.select(*schema.fieldNames())
 
 
+class AppendTable:
+    """A table that grows by each micro-batch's new rows; rows whose ``keys`` are already stored are left out.
+
+    ``group`` is one of the keys; a batch is compared only with stored rows of its own groups. Batches are
+    committed like those of ``ResultTable``, so a replay adds nothing.
+    """
+
+    def __init__(self, root: str, schema: T.StructType, keys: list[str], group: str):
+        self.root, self.schema, self.keys, self.group = root.rstrip("/"), schema, keys, group
+
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        attempts = _committed_attempts(spark, self.root)
+        paths = [f"{self.root}/epoch={e:020d}/attempt={a}" for e, a in sorted(attempts.items()) if before is None or e < before]
+        return spark.read.schema(self.schema).parquet(*paths) if paths else spark.createDataFrame([], self.schema)
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """foreachBatch callback: append what isn't stored yet."""
+        spark = batch.sparkSession
+        new = batch.dropDuplicates(self.keys)
+        groups = batch.select(F.col(self.group).alias("_group")).distinct()
+        stored = self.read(spark, before=batch_id).select(*[F.col(k).alias(f"_{k}") for k in self.keys])
+        stored = stored.join(groups, F.col(f"_{self.group}").eqNullSafe(F.col("_group")), "left_semi")
+        known = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in self.keys])
+        attempt = uuid.uuid4().hex
+        folder = f"{self.root}/epoch={batch_id:020d}"
+        new.join(stored, known, "left_anti").write.mode("errorifexists").parquet(f"{folder}/attempt={attempt}")
+        _write_marker(spark, f"{folder}/_COMMITTED_{attempt}")
+
+
 def run_to_completion(query_builder, checkpoint: str) -> None:
     """Start a query with the ``availableNow`` trigger and wait until it has consumed all input."""
     query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

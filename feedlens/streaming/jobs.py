@@ -18,7 +18,7 @@ from feedlens.operators import access as access_ops
 from feedlens.operators import sales as sales_ops
 from feedlens.operators import sales_quality
 from feedlens.sources.storage import fresh_output_dir
-from feedlens.streaming.io import ResultTable, read_file_sink, run_to_completion, stream_table, stream_text_lines
+from feedlens.streaming.io import AppendTable, ResultTable, read_file_sink, run_to_completion, stream_table, stream_text_lines
 
 SALES_FEED_SCHEMA = T.StructType(
     [
@@ -193,18 +193,15 @@ def top_resources_stream(spark, source, out, checkpoint, n: int = 5, glob="*.par
     run_to_completion(counts.writeStream.outputMode("complete").foreachBatch(sink.write_batch), checkpoint)
 
 
-def access_ingest_stream(
-    spark, source, out, checkpoint, redelivery_window: str = "7 days", glob="*.parquet", max_files=None
-) -> None:
-    """Typed requests appended once per (file_name, line_no).
+def access_ingest_stream(spark, source, out, checkpoint, glob="*.parquet", max_files=None) -> None:
+    """Typed requests appended once per (file_name, line_no), in whatever order files arrive.
 
-    Copies of a record delivered within ``redelivery_window`` of each other (by ``ingest_ts``) are
-    dropped by ``dropDuplicatesWithinWatermark``, whose state only holds keys inside that window.
+    There is no watermark: a record is a copy only if the stored table has its position, however late it
+    comes. Each batch looks only at stored rows of its own files.
     """
     timed = access_ops.parse_access_time(_access(spark, source, glob, max_files), keep=("ingest_ts",))
-    unique = timed.withWatermark("ingest_ts", redelivery_window).dropDuplicatesWithinWatermark(["file_name", "line_no"])
-    query = unique.select(*INGESTED.fieldNames()).writeStream.outputMode("append").format("parquet").option("path", out)
-    run_to_completion(query, checkpoint)
+    sink = AppendTable(out, INGESTED, keys=["file_name", "line_no"], group="file_name")
+    run_to_completion(timed.select(*INGESTED.fieldNames()).writeStream.outputMode("append").foreachBatch(sink.write_batch), checkpoint)
 
 
 def hourly_traffic_stream(spark, source, out, checkpoint, glob="*.parquet", max_files=None) -> None:
@@ -249,7 +246,7 @@ def error_rate_windows_stream(
 
 
 def client_sessions_stream(
-    spark, source, out, checkpoint, gap_seconds: int = 1800, lateness: str = "2 hours", glob="*.parquet", max_files=None
+    spark, source, out, checkpoint, gap_seconds: int = 1800, lateness: str = "48 hours", glob="*.parquet", max_files=None
 ) -> None:
     """Client sessions (``session_window`` with an inactivity gap), appended when the watermark closes them.
 
@@ -296,7 +293,7 @@ def stream_top_resources(spark: SparkSession, folder: str, out: str | None = Non
 def stream_access_ingest(spark: SparkSession, folder: str, out: str | None = None, checkpoint: str | None = None) -> DataFrame:
     out, checkpoint = _paths(spark, "stream_access_ingest", out, checkpoint)
     access_ingest_stream(spark, folder, out, checkpoint, glob="access_feed.parquet")
-    return read_file_sink(spark, out, INGESTED)
+    return AppendTable(out, INGESTED, keys=["file_name", "line_no"], group="file_name").read(spark)
 
 
 def stream_hourly_traffic(spark: SparkSession, folder: str, out: str | None = None, checkpoint: str | None = None) -> DataFrame:
