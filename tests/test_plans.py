@@ -11,7 +11,7 @@ def _plan(df) -> str:
 
 def test_access_scans_prune_unused_columns(spark, sf001):
     plan = _plan(access_jobs.request_stats(spark, sf001))
-    assert "ReadSchema: struct<file_name:string,line_no:bigint,value:string>" in plan
+    assert "ReadSchema: struct<value:string>" in plan
     late = _plan(access_jobs.late_arrivals(spark, sf001))
     assert "ingest_ts" in late
 

@@ -86,7 +86,7 @@ def test_rejects_and_audit_cover_every_line(lines):
 def test_empty_input(spark):
     empty = spark.createDataFrame([], "file_name string, line_no bigint, value string")
     assert ops.sales_by_city(ops.parse_sales(empty)).count() == 0
-    assert ops.city_year_rollup(ops.parse_sales(empty)).count() == 0
+    assert ops.city_year_rollup(ops.parse_sales(empty)).count() == 1  # the grand total
 
 
 def test_plan_has_no_python(lines):
