@@ -8,6 +8,7 @@ only possible hits go on to an exact join, which removes false positives.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -115,4 +116,4 @@ def judged(urls: DataFrame, listed: DataFrame, rules: Sequence[tuple[str, str, s
     ]
     columns = ["row.*", "host", "path", F.col("fit.rule").alias("rule"), "listed"]
     verdict = F.coalesce(F.col("fit.verdict"), F.when(F.col("listed"), "block").otherwise("allow"))
-    return parts[0].select(*columns, verdict.alias("verdict")).unionByName(parts[1].select(*columns, verdict.alias("verdict"))).unionByName(parts[2].select(*columns, verdict.alias("verdict")))
+    return reduce(DataFrame.unionByName, [part.select(*columns, verdict.alias("verdict")) for part in parts])
