@@ -58,6 +58,12 @@ def price_value(token: Column) -> Column:
     return F.coalesce(F.when(price_is_number(token), token.try_cast("double")), F.lit(0.0))
 
 
+def later_price(toks: Column) -> Column:
+    """The first number after the fourth token, where a two-word city or product pushes the price; NULL without one."""
+    later = F.filter(F.slice(toks, 5, F.greatest(F.size(toks), F.lit(1))), price_is_number)
+    return F.get(later, F.lit(0)).try_cast("double")
+
+
 def iso_date(token: Column) -> Column:
     """The token as a DATE when it is a valid yyyy-mm-dd calendar date, else NULL."""
     return F.when(token.rlike(ISO_DATE_PATTERN), token.try_cast("date"))

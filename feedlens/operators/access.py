@@ -239,6 +239,24 @@ def top_referrer_hosts(requests_with_rest: DataFrame, n: int = 10) -> DataFrame:
     return counts.orderBy(F.desc("requests"), F.asc("referrer_host")).limit(n)
 
 
+def broken_links(timed_with_rest: DataFrame) -> DataFrame:
+    """Links to missing pages: each (page, target) with a 404, how often it is followed, and when it last worked.
+
+    ``page`` is the referrer before its first '?' or '#', ``target`` the requested path. Counts are aggregated
+    partially, so a link followed by everyone costs one row per task and address.
+    """
+    s = F.col("status")
+    links = timed_with_rest.withColumn("_referrer", A.referrer_text(F.col("rest"))).where(F.contains("_referrer", F.lit("://")))
+    per_link = links.groupBy(F.regexp_extract("_referrer", "^[^?#]*", 0).alias("page"), resource_path(F.col("resource")).alias("target")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(s == 404).alias("missing"),
+        F.count_distinct(F.when(s == 404, F.col("ip"))).alias("clients"),
+        F.max(F.when(s == 404, F.col("event_ts"))).alias("last_missing"),
+        F.max(F.when(s < 400, F.col("event_ts"))).alias("last_found"),
+    )
+    return per_link.where(F.col("missing") > 0)
+
+
 def user_agent_counts(requests_with_rest: DataFrame) -> DataFrame:
     """Requests and distinct addresses per user agent (NULL when the line has no referrer/agent pair)."""
     return (

@@ -102,11 +102,11 @@ def access_rejects(lines: DataFrame) -> DataFrame:
 def access_dedup(lines: DataFrame) -> DataFrame:
     """One row per (file_name, line_no), keeping the earliest ``ingest_ts`` among its copies.
 
-    Equal text at other positions or in other files is kept. One aggregation on the position key;
-    positions are near unique, so the shuffle has no hot key.
+    Copies of a record share their text, so it is part of the key and the time is all that is
+    aggregated. Equal text at other positions or in other files is kept. Positions are near unique,
+    so the shuffle has no hot key.
     """
-    first = lines.groupBy("file_name", "line_no").agg(F.min(F.struct("ingest_ts", "value")).alias("_first"))
-    return first.select("file_name", "line_no", F.col("_first.value").alias("value"), F.col("_first.ingest_ts").alias("ingest_ts"))
+    return lines.groupBy("file_name", "line_no", "value").agg(F.min("ingest_ts").alias("ingest_ts"))
 
 
 def request_stats_deduplicated(lines: DataFrame) -> DataFrame:

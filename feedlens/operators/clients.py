@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.timeparts import utc_day
+from feedlens.functions.timeparts import MICROS_PER_SECOND, utc_day
 from feedlens.operators.access import error_pct, is_error, resource_path
+from feedlens.sources.storage import materialize
 
 
 def client_activity(timed: DataFrame) -> DataFrame:
@@ -106,3 +107,26 @@ def bot_paths(requests: DataFrame, labels: DataFrame, n: int = 10) -> DataFrame:
         F.sum("_n").cast("bigint").alias("requests"), F.count(F.lit(1)).alias("clients")
     )
     return counts.orderBy(F.desc("requests"), F.asc("path")).limit(n)
+
+
+def client_error_bursts(timed: DataFrame, span_seconds: int = 600) -> DataFrame:
+    """The most failed requests each address made within any ``span_seconds``, when, and over how many resources.
+
+    Timelines are cut into slices of one span. A burst ends in the slice it begins in or in the next, so every
+    instant is counted in its own slice and as the tail of the slice before: a window never holds more than two
+    spans of an address, however busy it is. Of equal bursts the earliest counts.
+    """
+    span = F.lit(span_seconds * MICROS_PER_SECOND)
+    errors = timed.where(is_error(F.col("status")) & F.col("event_ts").isNotNull()).select("ip", "resource", F.unix_micros("event_ts").alias("at"))
+    errors = materialize(errors.groupBy("ip", "at", "resource").agg(F.count(F.lit(1)).alias("n")).withColumn("slice", F.floor(F.col("at") / span)))
+    instants = errors.groupBy("ip", "slice", "at").agg(F.sum("n").alias("n"))
+    placed = instants.withColumn("own", F.explode(F.array(F.lit(True), F.lit(False))))
+    placed = placed.withColumn("slice", F.when(F.col("own"), F.col("slice")).otherwise(F.col("slice") - 1))
+    ahead = Window.partitionBy("ip", "slice").orderBy("at").rangeBetween(Window.currentRow, span_seconds * MICROS_PER_SECOND - 1)
+    bursts = placed.withColumn("size", F.sum("n").over(ahead)).where("own")
+    peaks = bursts.groupBy("ip").agg(F.sum("n").alias("errors"), F.max(F.struct("size", (-F.col("at")).alias("before"))).alias("top"))
+    peaks = materialize(peaks.select("ip", "errors", F.col("top.size").alias("peak"), (-F.col("top.before")).alias("start")))
+    reach = peaks.select("ip", "start", F.explode(F.array(F.floor(F.col("start") / span), F.floor(F.col("start") / span) + 1)).alias("slice"))
+    inside = errors.join(reach, ["ip", "slice"]).where((F.col("at") >= F.col("start")) & (F.col("at") < F.col("start") + span))
+    resources = inside.groupBy("ip").agg(F.count_distinct("resource").alias("resources"))
+    return peaks.join(resources, "ip").select("ip", "errors", "peak", F.timestamp_micros("start").alias("burst_start"), "resources")

@@ -9,6 +9,8 @@ subset; scoring is a distributed transform of the feature table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -118,6 +120,27 @@ def bot_classifier(requests_with_rest: DataFrame, labels: DataFrame) -> DataFram
     )
 
 
+def label_agreement(requests_with_rest: DataFrame, labels: DataFrame, folds: int = 5) -> DataFrame:
+    """Per label source, how often the classifier agrees with the latest labels, to find unreliable sources.
+
+    Labelled addresses are dealt to ``folds`` parts, and each part is judged by a model of the others, so no
+    verdict has seen its own label. Where the others hold no label, there is no verdict and no agreement.
+    """
+    latest = latest_client_labels(labels).select("ip", "label", "source")
+    features = client_features(requests_with_rest).join(latest, "ip").withColumn("target", (F.col("label") == "bot").cast("double"))
+    features = materialize(features.withColumn("fold", F.pmod(F.xxhash64("ip"), F.lit(folds))))
+    verdicts = []
+    for fold in range(folds):
+        training = features.where((F.col("fold") != fold) & F.col("label").isin("bot", "human"))
+        part = features.where(F.col("fold") == fold)
+        judged = part.withColumn("bot_score", F.lit(None).cast("double")) if training.isEmpty() else score(train_bot_model(training), part)
+        verdicts.append(judged.select("ip", F.when(F.col("bot_score") >= 0.5, "bot").when(F.col("bot_score") < 0.5, "human").alias("verdict")))
+    verdict = reduce(DataFrame.unionByName, verdicts).withColumn("seen", F.lit(True))
+    agreed = F.count_if(F.col("verdict") == F.col("label"))
+    per_source = latest.join(verdict, "ip", "left").groupBy("source").agg(F.count(F.lit(1)).alias("labeled"), F.count("seen").alias("scored"), agreed.alias("agreed"))
+    return per_source.withColumn("agree_pct", F.try_divide("agreed", "scored") * 100)
+
+
 def client_clusters(requests_with_rest: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """Group addresses into ``k`` behaviour clusters with k-means over standardised features.
 

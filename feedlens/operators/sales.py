@@ -59,7 +59,7 @@ def classify_sales_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_sales(lines: DataFrame) -> DataFrame:
+def parse_sales(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed sale rows from raw lines ``(file_name, line_no, value)``.
 
     Each value is stripped of U+0000-U+0020 at both ends; empty lines and lines starting with
@@ -69,26 +69,27 @@ def parse_sales(lines: DataFrame) -> DataFrame:
     year. A price that is not a number (units, decimal commas, 'n/a') is 0.0. The year is that of a
     valid ISO date, else the first four characters when they are digits, else NULL. Tokens are
     kept as delivered: case and Unicode form are not normalised, and a two-word city shifts the
-    tokens after it.
+    tokens after it. ``keep`` names further columns of ``lines`` to carry.
     """
     stripped = S.stripped_line(F.col("value"))
-    kept = lines.select("file_name", "line_no", stripped.alias("_line")).where(
+    kept = lines.select("file_name", "line_no", *keep, stripped.alias("_line")).where(
         ~S.is_blank(F.col("_line")) & ~S.is_header(F.col("_line"))
     )
-    toks = kept.select("file_name", "line_no", S.tokens(F.col("_line")).alias("_tok"))
+    toks = kept.select("file_name", "line_no", *keep, S.tokens(F.col("_line")).alias("_tok"))
     full = F.size("_tok") >= 4
     date_tok = F.get(F.col("_tok"), 0)
     price_tok = F.get(F.col("_tok"), 3)
     typed = toks.select(
         "file_name",
         "line_no",
+        *keep,
         F.when(full, date_tok).alias("date_raw"),
         F.when(full, F.get(F.col("_tok"), 1)).otherwise(F.lit(S.UNKNOWN_CITY)).alias("city"),
         F.when(full, F.get(F.col("_tok"), 2)).alias("product"),
         F.when(full, S.price_value(price_tok)).otherwise(F.lit(0.0)).alias("price"),
         F.when(full, S.sale_year(date_tok)).alias("year"),
     )
-    return typed.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in SALES_SCHEMA.fields])
+    return typed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SALES_SCHEMA.fields], *keep)
 
 
 def joined_key(city: Column, year: Column) -> Column:

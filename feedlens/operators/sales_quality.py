@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlens.functions import sales_fields as S
 from feedlens.functions.text import fold_udf
 from feedlens.operators.sales import classify_sales_lines, parse_sales, sales_by_city_year
 
@@ -45,6 +46,21 @@ def sales_rejects(lines: DataFrame) -> DataFrame:
     return c.select("file_name", "line_no", "value", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+def missed_sales_by_city(lines: DataFrame) -> DataFrame:
+    """Amounts that the city totals leave out because a two-word name pushed the price past the fourth token.
+
+    A line counts as shifted when its fourth token isn't a number but a later one is; the first such number is
+    the amount missed. One row per city (the second token) with a shifted line, beside the city's total.
+    """
+    toks = S.tokens(S.stripped_line(F.col("value")))
+    classified = classify_sales_lines(lines.select("value", S.later_price(toks).alias("later")))
+    missed = F.when(F.col("full") & ~F.col("price_ok"), F.col("later"))
+    per_city = classified.where("NOT blank AND NOT header").groupBy("city").agg(
+        F.count(missed).alias("lines"), F.sum(missed).alias("missed_total"), F.sum("price").alias("total")
+    )
+    return per_city.where(F.col("lines") > 0)
+
+
 def city_name_variants(sales: DataFrame) -> DataFrame:
     """Folded city names (NFC + lower case) spelled in two or more raw ways, with the spellings.
 

@@ -39,6 +39,25 @@ def requests_per_hour(timed: DataFrame) -> DataFrame:
     )
 
 
+def hourly_traffic_forecast(timed: DataFrame, history_days: int = 28, hours: int = 168) -> DataFrame:
+    """Expected requests in each of the ``hours`` that follow the last hour with traffic.
+
+    An hour's estimate is the mean of the same hour of the day over the last ``history_days``, or since the log
+    began if that is later; hours without traffic count as 0. No traffic gives no rows.
+    """
+    per_hour = materialize(requests_per_hour(timed).select(F.floor(F.unix_micros("hour") / (3600 * MICROS_PER_SECOND)).alias("h"), "requests"))
+    span = per_hour.agg(F.min("h").alias("first"), F.max("h").alias("last")).where("last IS NOT NULL")
+    span = span.select("last", F.greatest(F.col("first"), F.col("last") - (24 * history_days - 1)).alias("begin"))
+    coming = span.withColumn("h", F.explode(F.sequence(F.col("last") + 1, F.col("last") + hours))).withColumn("of_day", F.col("h") % 24)
+    recent = per_hour.join(F.broadcast(span), F.col("h") >= F.col("begin"))  # the span is one row
+    totals = recent.groupBy((F.col("h") % 24).alias("of_day")).agg(F.sum("requests").alias("total"))
+    # How many hours from ``begin`` to ``last`` are that hour of the day.
+    days = F.floor((F.col("last") - F.col("of_day")) / 24) - F.floor((F.col("begin") - 1 - F.col("of_day")) / 24)
+    estimate = F.when(days > 0, F.coalesce("total", F.lit(0)) / days).otherwise(F.lit(0.0))
+    rows = coming.join(totals, "of_day", "left")
+    return rows.select(F.timestamp_seconds(F.col("h") * 3600).alias("hour"), estimate.alias("requests_est"))
+
+
 def error_rate_per_minute(timed: DataFrame) -> DataFrame:
     """Requests, errors, server errors (5xx) and error percentage per UTC minute with traffic."""
     s = F.col("status")

@@ -168,3 +168,19 @@ def bot_paths(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
 
 def session_conversion(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.session_conversion(timed_requests(spark, folder))
+
+
+def broken_links(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.broken_links(ops.with_event_time(ops.parse_access_log(access_lines(spark, folder), with_rest=True)))
+
+
+def client_error_bursts(spark: SparkSession, folder: str, span_seconds: int = 600) -> DataFrame:
+    return clients.client_error_bursts(timed_requests(spark, folder), span_seconds)
+
+
+def hourly_traffic_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return traffic.hourly_traffic_forecast(timed_requests(spark, folder))
+
+
+def label_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    return models.label_agreement(ops.parse_access_log(access_lines(spark, folder), with_rest=True), client_labels(spark, folder))

@@ -68,6 +68,12 @@ JOBS: dict[str, Job] = {
     "bot_paths": access_jobs.bot_paths,
     "approx_top_resources": access_jobs.approx_top_resources,
     "response_size_quantiles": access_jobs.response_size_quantiles,
+    "broken_links": access_jobs.broken_links,
+    "client_error_bursts": access_jobs.client_error_bursts,
+    "hourly_traffic_forecast": access_jobs.hourly_traffic_forecast,
+    "label_agreement": access_jobs.label_agreement,
+    "missed_sales_by_city": quality_jobs.missed_sales_by_city,
+    "text_folder_reports": reports.text_folder_reports,
     "sales_line_audit": quality_jobs.sales_line_audit,
     "sales_rejects": quality_jobs.sales_rejects,
     "city_name_variants": quality_jobs.city_name_variants,

@@ -41,27 +41,25 @@ def _ledger(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(LEDGER_SCHEMA).parquet(path)
 
 
-def _committed_batches(spark: SparkSession, root: str) -> list[int]:
-    return sorted(r.batch for r in _ledger(spark, root).select("batch").distinct().collect())
+def planned_files(spark: SparkSession, lines: DataFrame, files: DataFrame, root: str, max_batches: int | None) -> tuple[DataFrame, list[int]]:
+    """The sales files to load now as (file_name, batch), and their batch numbers in order.
 
-
-def pending_files(lines: DataFrame, files: DataFrame, done: DataFrame) -> DataFrame:
-    """Delivered sales files not yet loaded, with their delivery day (undated files last)."""
-    names = lines.select("file_name").distinct()
-    delivered = files.select("file_name", "delivered_at").dropDuplicates(["file_name"])
+    Files not yet in the ledger are numbered by delivery day, undated ones last, after the last
+    committed batch. ``max_batches`` keeps the first few batches.
+    """
+    done = _ledger(spark, root)
+    committed = done.agg(F.max("batch")).first()[0]
+    first = 0 if committed is None else committed + 1
+    names = lines.select("file_name").distinct().join(done.select("file_name"), "file_name", "left_anti")
+    delivered = files.groupBy("file_name").agg(F.min("delivered_at").alias("delivered_at"))
     day = F.coalesce(utc_day(F.col("delivered_at")), F.lit(UNDATED_DAY).cast("date"))
-    return (
-        names.join(delivered, "file_name", "left")
-        .join(done.select("file_name"), "file_name", "left_anti")
-        .select("file_name", day.alias("day"))
-    )
-
-
-def _next_batch(pending: DataFrame) -> DataFrame | None:
-    first = pending.agg(F.min("day").alias("d")).first()["d"]
-    if first is None:
-        return None
-    return pending.where(F.col("day") == F.lit(first)).select("file_name")
+    pending = names.join(delivered, "file_name", "left").select("file_name", day.alias("day"))
+    number = (F.dense_rank().over(Window.orderBy("day")) - 1 + F.lit(first)).cast("long")
+    numbered = pending.select("day").distinct().select("day", number.alias("batch"))
+    if max_batches is not None:
+        numbered = numbered.where(F.col("batch") < first + max_batches)
+    plan = materialize(pending.join(numbered, "day").select("file_name", "batch"))
+    return plan, sorted(r.batch for r in plan.select("batch").distinct().collect())
 
 
 def _record(spark: SparkSession, root: str, batch_files: DataFrame, batch: int, attempt: str) -> None:
@@ -78,22 +76,6 @@ def _committed(spark: SparkSession, root: str) -> DataFrame:
     return _ledger(spark, root).select("batch", "attempt").distinct()
 
 
-def _run_batches(spark, root, lines, files, load_batch, max_batches):
-    done_batches = _committed_batches(spark, root)
-    batch = (done_batches[-1] + 1) if done_batches else 0
-    ran = 0
-    while max_batches is None or ran < max_batches:
-        batch_files = _next_batch(pending_files(lines, files, _ledger(spark, root)))
-        if batch_files is None:
-            break
-        batch_files = batch_files.checkpoint(eager=True)
-        attempt = uuid.uuid4().hex
-        load_batch(batch_files, batch, attempt)
-        _record(spark, root, batch_files, batch, attempt)
-        batch += 1
-        ran += 1
-
-
 INGEST_SCHEMA = T.StructType(
     sales_ops.SALES_SCHEMA.fields
     + [T.StructField("attempt", T.StringType()), T.StructField("batch", T.LongType())]
@@ -114,29 +96,17 @@ def ingested_table(spark: SparkSession, root: str) -> DataFrame:
 def ingest_sales_files(spark: SparkSession, lines: DataFrame, files: DataFrame, root: str, max_batches: int | None = None) -> DataFrame:
     """Load pending sales files into ``root`` as typed rows partitioned by batch and year.
 
-    One pass per run: pending files are numbered into batches by delivery day (continuing after
-    the last committed batch), their lines are parsed and written once into a new attempt folder
-    partitioned by (batch, year), and the batches are then committed to the ledger in delivery
-    order. ``max_batches`` commits only that many (a stop after them); a later run loads the rest
-    as a new attempt. Returns the table.
+    One pass per run over the lines of the files that it loads: they are parsed and written once into
+    a new attempt folder partitioned by (batch, year), and the batches are then committed to the
+    ledger in delivery order. ``max_batches`` loads only that many. Returns the table.
     """
-    done = _committed_batches(spark, root)
-    first_batch = (done[-1] + 1) if done else 0
-    pending = pending_files(lines, files, _ledger(spark, root))
-    days = pending.select("day").distinct()
-    numbered_days = days.select(
-        "day", (F.dense_rank().over(Window.orderBy("day")) - 1 + F.lit(first_batch)).cast("long").alias("batch")
-    )
-    plan = materialize(pending.join(numbered_days, "day").select("file_name", "batch"))
-    batches = sorted(r.batch for r in plan.select("batch").distinct().collect())
-    if max_batches is not None:
-        batches = batches[:max_batches]
+    plan, batches = planned_files(spark, lines, files, root, max_batches)
     if batches:
         attempt = uuid.uuid4().hex
-        typed = sales_ops.parse_sales(lines.join(plan, "file_name", "left_semi"))
-        typed.join(plan, "file_name").write.mode("errorifexists").partitionBy("batch", "year").parquet(
-            f"{root}/data/attempt={attempt}"
-        )
+        typed = sales_ops.parse_sales(lines.join(plan, "file_name"), keep=("batch",))
+        # Gathers a partition's rows in few tasks, and splits large partitions.
+        gathered = typed.hint("rebalance", "batch", "year")
+        gathered.write.mode("errorifexists").partitionBy("batch", "year").parquet(f"{root}/data/attempt={attempt}")
         for batch in batches:
             _record(spark, root, plan.where(F.col("batch") == batch), batch, attempt)
     return ingested_table(spark, root)
@@ -159,36 +129,20 @@ def stored_totals(spark: SparkSession, root: str) -> DataFrame:
 def upsert_city_year_totals(spark: SparkSession, lines: DataFrame, files: DataFrame, root: str, max_batches: int | None = None) -> DataFrame:
     """Merge each pending batch of files into a stored (city, year) totals table.
 
-    Lines are parsed and reduced to per-file partial totals in one pass; each batch then merges its
-    files' partials into the previous version (update existing keys, insert new ones) and writes
-    the result as a new version. Returns the final stored table.
+    Lines of pending files are parsed and reduced to totals per batch in one pass; each batch is then
+    merged into the previous version (update existing keys, insert new ones), and the result written
+    as a new version. Returns the final stored table.
     """
-    per_file = (
-        sales_ops.parse_sales(lines)
-        .where(F.col("year").isNotNull())
-        .groupBy("file_name", "city", "year")
-        .agg(F.sum("price").alias("total"))
-        .checkpoint(eager=True)
-    )
-
-    def load(batch_files: DataFrame, batch: int, attempt: str) -> None:
-        delta = per_file.join(batch_files, "file_name", "left_semi").groupBy("city", "year").agg(F.sum("total").alias("total"))
-        previous = stored_totals(spark, root)
-        merged = (
-            previous.withColumnRenamed("total", "_old")
-            .join(delta.withColumnRenamed("total", "_new"), ["city", "year"], "full_outer")
-            .select(
-                "city",
-                "year",
-                F.when(F.col("_old").isNull(), F.col("_new"))
-                .when(F.col("_new").isNull(), F.col("_old"))
-                .otherwise(F.col("_old") + F.col("_new"))
-                .alias("total"),
-            )
-        )
+    plan, batches = planned_files(spark, lines, files, root, max_batches)
+    if batches:
+        sales = sales_ops.parse_sales(lines.join(plan, "file_name"), keep=("batch",)).where(F.col("year").isNotNull())
+        deltas = materialize(sales.groupBy("batch", "city", "year").agg(F.sum("price").alias("total")))
+    for batch in batches:
+        attempt = uuid.uuid4().hex
+        delta = deltas.where(F.col("batch") == batch).select("city", "year", "total")
+        merged = stored_totals(spark, root).unionByName(delta).groupBy("city", "year").agg(F.sum("total").alias("total"))
         merged.write.mode("errorifexists").parquet(f"{root}/totals/batch={batch}/attempt={attempt}")
-
-    _run_batches(spark, root, lines, files, load, max_batches)
+        _record(spark, root, plan.where(F.col("batch") == batch), batch, attempt)
     return stored_totals(spark, root)
 
 

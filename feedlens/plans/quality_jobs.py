@@ -24,6 +24,10 @@ def sales_rejects(spark: SparkSession, folder: str, out: str | None = None) -> D
     return write_report(sq.sales_rejects(_sales_lines(spark, folder)), spark, "sales_rejects", out)
 
 
+def missed_sales_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    return sq.missed_sales_by_city(_sales_lines(spark, folder))
+
+
 def city_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     return sq.city_name_variants(parse_sales(_sales_lines(spark, folder)))
 

@@ -9,9 +9,10 @@ from feedlens.functions.number_text import java_double_text_udf
 from feedlens.functions.timeparts import utc_day
 from feedlens.operators import access as access_ops
 from feedlens.operators import sales as sales_ops
-from feedlens.sources.storage import fresh_output_dir, path_exists, write_table
+from feedlens.sources.storage import fresh_output_dir, materialize, path_exists, write_table
 from feedlens.sources.tables import access_feed, load_table
 from feedlens.sources.text_lines import read_text_lines as lines_of
+from feedlens.sources.text_lines import text_values, write_text_files
 
 
 def read_text_lines(spark: SparkSession, folder: str, feed: str | None = None) -> DataFrame:
@@ -90,5 +91,26 @@ def access_partitioned_export(spark: SparkSession, folder: str, out: str | None
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def text_folder_reports(spark: SparkSession, folder: str, sales_path: str | None = None, log_path: str | None = None) -> DataFrame:
+    """Sales per city, sales per city and year, and the access-log report, from folders of raw text files.
+
+    Rows are (section, key, value). A path that isn't given is replaced by a new folder with the delivered lines
+    of ``folder`` as text files. Each text folder is read and parsed once.
+    """
+    if sales_path is None:
+        sales_path = fresh_output_dir(spark, "sales-text")
+        write_text_files(load_table(spark, folder, "sales_feed"), sales_path)
+    if log_path is None:
+        log_path = fresh_output_dir(spark, "access-text")
+        write_text_files(access_feed(spark, folder), log_path)
+    sales = sales_ops.parse_sales(text_values(spark, sales_path))
+    totals = materialize(sales.groupBy("city", "year").agg(F.sum("price").alias("total")))
+    cities = totals.groupBy("city").agg(F.sum("total").alias("value")).select(F.lit("city").alias("section"), F.col("city").alias("key"), "value")
+    key = sales_ops.joined_key(F.col("city"), F.col("year"))
+    years = totals.where("year IS NOT NULL").select(F.lit("city_year").alias("section"), key.alias("key"), F.col("total").alias("value"))
+    requests = access_ops.parse_access_log(text_values(spark, log_path)).select("ip", "resource", "status")
+    return cities.unionByName(years).unionByName(access_ops.access_log_report(requests))
+
+
 def write_report(df: DataFrame, spark: SparkSession, label: str, out: str | None) -> DataFrame:
     return write_table(df, out or fresh_output_dir(spark, label))

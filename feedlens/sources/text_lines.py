@@ -28,6 +28,22 @@ def read_text_lines(feed_table: DataFrame, feed: str) -> DataFrame:
     )
 
 
+def text_values(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of all text files under ``path`` as (file_name, line_no, value), for totals that need no line numbers.
+
+    ``line_no`` is NULL, so nothing is shuffled to find it. CR, LF and CRLF end a line, a leading byte-order mark
+    is dropped, and bytes that aren't UTF-8 become U+FFFD.
+    """
+    raw = spark.read.option("recursiveFileLookup", True).text(path)
+    return raw.select(F.col("_metadata.file_path").alias("file_name"), F.lit(None).cast("long").alias("line_no"), F.make_valid_utf8("value").alias("value"))
+
+
+def write_text_files(lines: DataFrame, path: str) -> None:
+    """Write ``lines`` (file_name, line_no, value) to the new folder ``path``: a text file for each name, in line order."""
+    placed = lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
+    placed.select("file_name", "value").write.mode("errorifexists").partitionBy("file_name").text(path)
+
+
 def read_text_files(spark: SparkSession, path: str, repair_utf8: bool = True) -> DataFrame:
     """Read raw text files (a file, folder or glob) as ``(file_name, line_no, value)``.
 

@@ -59,3 +59,22 @@ def test_upsert_matches_totals_whatever_the_batching(spark, sf001):
         spark, lines, files.withColumn("delivered_at", F.lit(dt.datetime(2026, 1, 5))), tempfile.mkdtemp()
     )
     assert_same_rows(one_go.collect(), want)
+
+
+def test_runs_parse_only_the_files_they_load(spark, sf001, monkeypatch):
+    lines, files, _ = _feed(spark, sf001)
+    parsed = []
+
+    def watched(rows, keep=()):
+        parsed.append({r.file_name for r in rows.select("file_name").distinct().collect()})
+        return parse_sales(rows, keep)
+
+    monkeypatch.setattr(incremental.sales_ops, "parse_sales", watched)
+    for load in (incremental.ingest_sales_files, incremental.upsert_city_year_totals):
+        root = tempfile.mkdtemp(prefix="feedlens-pending-")
+        parsed.clear()
+        load(spark, lines, files, root, max_batches=1)
+        load(spark, lines, files, root)
+        load(spark, lines, files, root)
+        first, rest = parsed  # the third run has nothing to load
+        assert len(first) == 1 and not first & rest

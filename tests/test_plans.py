@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from feedlens.operators.access_quality import access_dedup
 from feedlens.plans import access_jobs, sales_jobs
 
 
@@ -26,3 +27,8 @@ def test_hot_paths_have_no_python_evaluation(spark, sf001):
         plan = _plan(df)
         assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_deduplication_hashes(spark, sf001):
+    plan = _plan(access_dedup(spark.read.parquet(f"{sf001}/access_feed.parquet")))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
