@@ -91,7 +91,7 @@ def judged(documents: DataFrame) -> DataFrame:
             "n_words": F.size("words").cast("long"),
             "word_chars": F.coalesce(F.length(without(text, ASCII_SPACE)), F.lit(0)).cast("long"),
             "n_symbols": F.coalesce(F.regexp_count(text, F.lit(f"[{SYMBOLS}]")), F.lit(0)).cast("long"),
-            "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
+            "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines.line"))).cast("long"),
             "kept_words": F.aggregate("_good", F.lit(0).cast("long"), lambda total, x: total + x["n"]),
             "clean_text": F.when(text.isNotNull(), F.array_join("_good.line", "\n")),
         }
