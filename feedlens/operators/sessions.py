@@ -1,18 +1,10 @@
 """Client sessions (visits split by inactivity gaps) and page-to-page transitions.
 
 A plain ``Window.partitionBy('ip')`` would sort all requests of one address in one task, and a
-monitoring address can send a tenth (or a third) of all lines. The work is split in three levels
-instead, none of which gathers an address's requests:
-
-1. **Instants.** Requests are first reduced to one row per (ip, event time) by a partial
-   aggregation. Log times have one-second resolution, so however busy an address is, it has at
-   most one instant per second.
-2. **Runs inside slices.** Each address's timeline is cut into ``slice_seconds`` slices; a window
-   over the instants of each (ip, slice) finds the gaps, which gives gap-delimited runs. A window
-   partition holds at most one row per second of the slice.
-3. **Sessions.** A small table with one row per run (its size follows the time span and the
-   number of sessions, not the request count) stitches runs across slice edges: a run continues
-   the previous run of the address when it starts at most the gap after that run's end.
+monitoring address can send a tenth (or a third) of all lines. Timelines are cut into slices as long
+as the gap instead. Two requests of a slice are less than the gap apart, so they belong to one session,
+and only slices have to be told apart: a slice starts a session when it begins more than the gap after
+the end of the one before. An address has few slices, however many requests it sends.
 
 Transitions additionally order requests that share an instant by file name, line number and
 path; that window is partitioned by (ip, event time), i.e. one second of one address, and holds
@@ -35,139 +27,92 @@ def _micros(col: str) -> Column:
     return F.unix_micros(F.col(col))
 
 
-def _rows(timed: DataFrame) -> DataFrame:
+def _rows(timed: DataFrame, gap_seconds: int) -> DataFrame:
+    """Timed requests with their path and slice."""
+    length = F.lit(max(gap_seconds * MICROS_PER_SECOND, 1))
     return timed.where(F.col("event_ts").isNotNull()).select(
-        "ip", "event_ts", "file_name", "line_no", "resource", "status", resource_path(F.col("resource")).alias("path")
+        "ip", F.floor(_micros("event_ts") / length).alias("slice"), "event_ts", "file_name", "line_no", "resource", "status",
+        resource_path(F.col("resource")).alias("path"),
     )
 
 
-def _instant_sessions(instants: DataFrame, gap_seconds: int, slice_seconds: int) -> DataFrame:
-    """Slice ``_b`` and session start of every (ip, event_ts) instant (one input row per instant)."""
-    gap = F.lit(gap_seconds * MICROS_PER_SECOND)
-    sliced = instants.select(
-        "ip", "event_ts", F.floor(_micros("event_ts") / F.lit(slice_seconds * MICROS_PER_SECOND)).alias("_b")
-    )
-    w = Window.partitionBy("ip", "_b").orderBy("event_ts")
-    prev = F.lag("event_ts").over(w)
-    flagged = sliced.withColumn("_local_start", prev.isNull() | (_micros("event_ts") - F.unix_micros(prev) > gap))
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    runs = flagged.withColumn("_seg", F.max(F.when(F.col("_local_start"), F.col("event_ts"))).over(running))
-    segments = runs.groupBy("ip", "_b", "_seg").agg(F.min("event_ts").alias("_min"), F.max("event_ts").alias("_max"))
-    sw = Window.partitionBy("ip").orderBy("_b", "_seg")
-    prev_end = F.lag("_max").over(sw)
-    starts = segments.withColumn("_true_start", prev_end.isNull() | (_micros("_min") - F.unix_micros(prev_end) > gap))
-    upto = sw.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    mapping = starts.select(
-        "ip", "_b", "_seg", F.last(F.when(F.col("_true_start"), F.col("_min")), ignorenulls=True).over(upto).alias("session_start")
-    )
-    return runs.join(mapping, ["ip", "_b", "_seg"]).select("ip", "event_ts", "_b", "session_start")
+def _with_session(slices: DataFrame, gap_seconds: int) -> DataFrame:
+    """Add ``session_start`` to ``slices`` (ip, slice, begin, end), one row per address and slice."""
+    timeline = Window.partitionBy("ip").orderBy("slice")
+    previous = F.lag("end").over(timeline)
+    starts = previous.isNull() | (_micros("begin") - F.unix_micros(previous) > gap_seconds * MICROS_PER_SECOND)
+    flagged = slices.withColumn("_begun", F.when(starts, F.col("begin")))
+    return flagged.withColumn("session_start", F.max("_begun").over(timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow))).drop("_begun")
 
 
-def sessionize_clients(timed: DataFrame, gap_seconds: int = 1800, slice_seconds: int = 900) -> DataFrame:
+def sessionize_clients(timed: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """One row per client visit: requests of an address separated by at most ``gap_seconds``.
 
     A new session starts at an address's first request and whenever a request comes more than
     the gap after the previous one (exactly the gap continues it). Reports first and last event
     time, requests, distinct resources and errors. Needs timed requests (``event_ts``).
 
-    Requests are reduced to one row per (ip, event time, resource), checkpointed; instants and
-    the final counts both read that table, so the log is parsed once.
+    Requests are reduced to one row per (ip, slice, resource), checkpointed, so the log is parsed once.
     """
     per_resource = materialize(
-        _rows(timed)
-        .groupBy("ip", "event_ts", "resource")
-        .agg(F.count(F.lit(1)).alias("_n"), F.count_if(is_error(F.col("status"))).alias("_e"))
+        _rows(timed, gap_seconds)
+        .groupBy("ip", "slice", "resource")
+        .agg(F.min("event_ts").alias("begin"), F.max("event_ts").alias("end"), F.count(F.lit(1)).alias("n"), F.count_if(is_error(F.col("status"))).alias("e"))
     )
-    instants = per_resource.select("ip", "event_ts").distinct()
-    starts = _instant_sessions(instants, gap_seconds, slice_seconds)
+    slices = per_resource.groupBy("ip", "slice").agg(F.min("begin").alias("begin"), F.max("end").alias("end"))
+    starts = _with_session(slices, gap_seconds).select("ip", "slice", "session_start")
     per_session_resource = (
-        per_resource.join(starts.drop("_b"), ["ip", "event_ts"])
+        per_resource.join(starts, ["ip", "slice"])
         .groupBy("ip", "session_start", "resource")
-        .agg(F.sum("_n").alias("_n"), F.sum("_e").alias("_e"), F.max("event_ts").alias("_max"))
+        .agg(F.max("end").alias("end"), F.sum("n").alias("n"), F.sum("e").alias("e"))
     )
     return per_session_resource.groupBy("ip", "session_start").agg(
-        F.max("_max").alias("session_end"),
-        F.sum("_n").cast("bigint").alias("requests"),
+        F.max("end").alias("session_end"),
+        F.sum("n").cast("bigint").alias("requests"),
         F.count(F.lit(1)).alias("resources"),
-        F.sum("_e").cast("bigint").alias("errors"),
-    ).select("ip", "session_start", "session_end", "requests", "resources", "errors")
+        F.sum("e").cast("bigint").alias("errors"),
+    )
 
 
-def resource_transitions(timed: DataFrame, gap_seconds: int = 1800, slice_seconds: int = 900) -> DataFrame:
+def resource_transitions(timed: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Counts of consecutive (path, next path) pairs within client sessions.
 
     ``path`` is the resource before its first '?'. Requests in a session are ordered by event
     time, file name, line number and path; each request after the first gives one pair (self pairs
     and repeated records included). ``sessions`` counts distinct sessions holding the pair.
 
-    Pairs between requests of the same instant come from a window over that instant; a pair
-    between two instants joins the last request of one to the first of the next when both belong
-    to the same session. Both are aggregated per (ip, instant) in one pass and checkpointed.
+    Pairs come from three places: requests of one instant, the instants of one slice, and the last and first
+    instant of two slices of a session. The first are aggregated per instant in one pass and checkpointed.
     """
     # Copies of a record are identical, so they collapse into one row with a multiplicity ``_k``:
     # consecutive copies form (path, path) pairs, k - 1 of them, and only distinct records are
     # ordered, so a record delivered a million times never lands in one window.
-    records = _rows(timed).groupBy("ip", "event_ts", *TIE_ORDER).agg(F.count(F.lit(1)).alias("_k"))
-    w = Window.partitionBy("ip", "event_ts").orderBy(*TIE_ORDER)
-    order = F.struct(*TIE_ORDER)
-    steps = records.select(
-        "ip",
-        "event_ts",
-        F.lag("path").over(w).alias("from_path"),
-        F.col("path").alias("to_path"),
-        F.lit(1).cast("bigint").alias("_n"),
-        order.alias("_o"),
-    )
-    repeats = records.where(F.col("_k") > 1).select(
-        "ip",
-        "event_ts",
-        F.col("path").alias("from_path"),
-        F.col("path").alias("to_path"),
-        (F.col("_k") - 1).alias("_n"),
-        order.alias("_o"),
-    )
-    per_instant_pairs = materialize(
-        steps.unionByName(repeats)
-        .groupBy("ip", "event_ts", "from_path", "to_path")
+    instant = ["ip", "slice", "event_ts"]
+    records = _rows(timed, gap_seconds).groupBy(*instant, *TIE_ORDER).agg(F.count(F.lit(1)).alias("_k"))
+    w = Window.partitionBy(*instant).orderBy(*TIE_ORDER)
+    steps = records.select(*instant, F.struct(*TIE_ORDER).alias("_o"), "_k", F.lag("path").over(w).alias("_before"), "path")
+    one = F.lit(1).cast("bigint")
+    pairs = F.array(
+        F.struct(F.col("_before").alias("from_path"), F.col("path").alias("to_path"), one.alias("_n")),
+        F.struct(F.col("path").alias("from_path"), F.col("path").alias("to_path"), (F.col("_k") - 1).alias("_n")),
+    )
+    within = materialize(
+        steps.select(*instant, "_o", F.inline(pairs))
+        .where("_n > 0")
+        .groupBy(*instant, "from_path", "to_path")
         .agg(F.sum("_n").alias("_n"), F.min("_o").alias("_first"), F.max("_o").alias("_last"))
     )
-    instants = per_instant_pairs.groupBy("ip", "event_ts").agg(
-        F.min("_first").getField("path").alias("_first_path"), F.max("_last").getField("path").alias("_last_path")
-    )
-    starts = _instant_sessions(instants.select("ip", "event_ts"), gap_seconds, slice_seconds)
-    sequenced = instants.join(starts, ["ip", "event_ts"])
-    iw = Window.partitionBy("ip", "_b").orderBy("event_ts")
-    inside_slice = sequenced.select(
-        "ip",
-        "session_start",
-        F.lag("_last_path").over(iw).alias("from_path"),
-        F.col("_first_path").alias("to_path"),
-        (F.lag("session_start").over(iw) == F.col("session_start")).alias("_same"),
-    ).where(F.col("_same"))
-    slices = sequenced.groupBy("ip", "_b").agg(
-        F.min(F.struct("event_ts", "_first_path", "session_start")).alias("_head"),
-        F.max(F.struct("event_ts", "_last_path", "session_start")).alias("_tail"),
-    )
-    bw = Window.partitionBy("ip").orderBy("_b")
-    prev_tail = F.lag("_tail").over(bw)
-    across_slices = slices.select(
-        "ip",
-        F.col("_head.session_start").alias("session_start"),
-        prev_tail.getField("_last_path").alias("from_path"),
-        F.col("_head._first_path").alias("to_path"),
-        (prev_tail.getField("session_start") == F.col("_head.session_start")).alias("_same"),
-    ).where(F.col("_same"))
-    between = inside_slice.unionByName(across_slices).select(
-        "ip", "session_start", "from_path", "to_path", F.lit(1).cast("bigint").alias("_n")
-    )
-    within = (
-        per_instant_pairs.where(F.col("from_path").isNotNull())
-        .join(starts.drop("_b"), ["ip", "event_ts"])
-        .select("ip", "session_start", "from_path", "to_path", "_n")
-    )
-    per_session = within.unionByName(between).groupBy("from_path", "to_path", "ip", "session_start").agg(
-        F.sum("_n").alias("_n")
-    )
+    instants = within.groupBy(*instant).agg(F.min("_first").getField("path").alias("_head"), F.max("_last").getField("path").alias("_tail"))
+    slices = instants.groupBy("ip", "slice").agg(
+        F.min("event_ts").alias("begin"), F.max("event_ts").alias("end"), F.min_by("_head", "event_ts").alias("_head"), F.max_by("_tail", "event_ts").alias("_tail")
+    )
+    placed = _with_session(slices, gap_seconds).withColumn("_before", F.lag("_tail").over(Window.partitionBy("ip").orderBy("slice")))
+    # A slice that doesn't start a session follows on from the one before.
+    across = placed.where(F.col("session_start") < F.col("begin")).select("ip", "session_start", F.col("_before").alias("from_path"), F.col("_head").alias("to_path"), one.alias("_n"))
+    inside = instants.select("ip", "slice", F.lag("_tail").over(Window.partitionBy("ip", "slice").orderBy("event_ts")).alias("from_path"), F.col("_head").alias("to_path"), one.alias("_n"))
+    same_slice = inside.unionByName(within.select("ip", "slice", "from_path", "to_path", "_n")).where(F.col("from_path").isNotNull())
+    same_slice = same_slice.join(placed.select("ip", "slice", "session_start"), ["ip", "slice"]).drop("slice")
+    per_session = same_slice.unionByName(across).groupBy("from_path", "to_path", "ip", "session_start").agg(F.sum("_n").alias("_n"))
     return per_session.groupBy("from_path", "to_path").agg(
         F.sum("_n").cast("bigint").alias("transitions"), F.count(F.lit(1)).alias("sessions")
     )
@@ -185,31 +130,21 @@ def session_conversion(
     timed: DataFrame,
     goals: tuple[str, ...] = ("/checkout", "/orders"),
     gap_seconds: int = 1800,
-    slice_seconds: int = 900,
 ) -> DataFrame:
     """Per entry path, how many sessions reach a goal path (checkout or orders by default).
 
     A session's entry path is the path of its first request (by event time, file name, line number,
     path); it converts when any of its requests is a goal path. Requests are reduced to one row per
-    (ip, instant), keeping the instant's first path and whether it hit a goal, then sessions come
-    from the same instant/slice/run levels as ``sessionize_clients``.
+    (ip, slice) before they are moved, keeping the slice's first path and whether it hit a goal.
     """
-    instants = materialize(
-        _rows(timed)
-        .groupBy("ip", "event_ts")
-        .agg(
-            F.min(F.struct(*TIE_ORDER)).getField("path").alias("_first_path"),
-            F.max(reaches_goal(F.col("path"), goals)).alias("_goal"),
-        )
-    )
-    starts = _instant_sessions(instants.select("ip", "event_ts"), gap_seconds, slice_seconds)
-    per_session = (
-        instants.join(starts.drop("_b"), ["ip", "event_ts"])
-        .groupBy("ip", "session_start")
-        .agg(
-            F.min(F.struct("event_ts", "_first_path")).getField("_first_path").alias("entry_path"),
-            F.max("_goal").alias("_converted"),
-        )
+    slices = _rows(timed, gap_seconds).groupBy("ip", "slice").agg(
+        F.min("event_ts").alias("begin"),
+        F.max("event_ts").alias("end"),
+        F.min(F.struct("event_ts", *TIE_ORDER)).getField("path").alias("_path"),
+        F.max(reaches_goal(F.col("path"), goals)).alias("_goal"),
+    )
+    per_session = _with_session(slices, gap_seconds).groupBy("ip", "session_start").agg(
+        F.min_by("_path", "slice").alias("entry_path"), F.max("_goal").alias("_converted")
     )
     per_entry = per_session.groupBy("entry_path").agg(
         F.count(F.lit(1)).alias("sessions"), F.count_if("_converted").alias("converted")

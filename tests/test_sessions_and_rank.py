@@ -36,12 +36,13 @@ def test_gap_of_exactly_thirty_minutes_continues_a_session(spark):
     ]
 
 
-@pytest.mark.parametrize("slice_seconds", [60, 900, 86400])
-def test_a_long_session_spanning_many_slices_matches_brute_force(spark, slice_seconds):
+@pytest.mark.parametrize("shift", [0, 900, 1799])
+def test_a_long_session_spanning_many_slices_matches_brute_force(spark, shift):
     # Made-up traffic: a busy address every 10 minutes for 20 hours, with one 2-hour pause, plus a quiet one.
     items = [("busy", s, f"/p{(s // 600) % 3}", 200) for s in range(0, 72000, 600) if not 30000 <= s < 37200]
     items += [("quiet", 5000, "/p0", 200), ("quiet", 9000, "/p1", 200)]
-    got = sorted(tuple(r) for r in sessions.sessionize_clients(_rows(spark, items), slice_seconds=slice_seconds).collect())
+    rows = _rows(spark, [(ip, s + shift, path, status) for ip, s, path, status in items])  # slices begin elsewhere
+    got = sorted(tuple(r) for r in sessions.sessionize_clients(rows).collect())
     busy_times = [s for ip, s, _, _ in items if ip == "busy"]
     assert [(r[0], r[3]) for r in got] == [
         ("busy", sum(1 for s in busy_times if s < 30000)),
@@ -49,8 +50,7 @@ def test_a_long_session_spanning_many_slices_matches_brute_force(spark, slice_se
         ("quiet", 1),
         ("quiet", 1),
     ]
-    pairs = {(r.from_path, r.to_path): (r.transitions, r.sessions) for r in sessions.resource_transitions(
-        _rows(spark, items), slice_seconds=slice_seconds).collect()}
+    pairs = {(r.from_path, r.to_path): (r.transitions, r.sessions) for r in sessions.resource_transitions(rows).collect()}
     expected: dict = {}
     seq = [(s, f"/p{(s // 600) % 3}") for s in busy_times]
     for (s1, p1), (s2, p2) in zip(seq, seq[1:]):
