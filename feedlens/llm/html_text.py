@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import sys
+from collections import defaultdict
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -15,7 +16,7 @@ from pyspark.sql import types as T
 from feedlens.sources.tables import load_table
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-NEVER_SHOWN = frozenset("head script style template title noscript datalist iframe object audio video canvas svg math".split())
+NEVER_SHOWN = frozenset("head script style template title noscript noframes datalist iframe object audio video canvas rp desc defs symbol metadata annotation annotation-xml".split())
 #: Elements set apart by an empty line, and those that only begin a new line.
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure hr fieldset details".split())
 LINES = frozenset(
@@ -34,6 +35,8 @@ IMPLIED_ENDS = {
     **{tag: (frozenset({"thead", "tbody", "tfoot", "caption", "colgroup"}), frozenset({"table"})) for tag in ("thead", "tbody", "tfoot")},
 }
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
+#: A tag or comment that never ends, which hides the rest of the page.
+LEFT_OPEN = re.compile(r"<[a-zA-Z/!?]")
 SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -54,14 +57,15 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("html", {})
         self.path = [self.root]
+        self.depths: dict[str, list[int]] = defaultdict(list)  # places in the path of each tag's open elements
 
     def _end(self, tags: frozenset[str], within: frozenset[str] = frozenset()) -> None:
-        for i in range(len(self.path) - 1, 0, -1):
-            if self.path[i].tag in tags:
-                del self.path[i:]
-                return
-            if self.path[i].tag in within:
-                return
+        """End the innermost open element among ``tags``, unless one of ``within`` is open inside it."""
+        found, border = [max((self.depths[t][-1] for t in group if self.depths.get(t)), default=0) for group in (tags, within)]
+        if found and found >= border:
+            for node in self.path[found:]:
+                self.depths[node.tag].pop()
+            del self.path[found:]
 
     def handle_starttag(self, tag, attrs):
         if tag in IMPLIED_ENDS:
@@ -73,6 +77,7 @@ class TreeBuilder(HTMLParser):
         node = Node(tag, dict(attrs))
         self.path[-1].children.append(node)
         if tag not in VOID:
+            self.depths[tag].append(len(self.path))
             self.path.append(node)
 
     def handle_endtag(self, tag):
@@ -87,26 +92,27 @@ class Layout:
     """Lines of text; runs of white space count as one space, and blocks begin new lines."""
 
     def __init__(self):
-        self.lines, self.line, self.gap, self.space = [], "", 0, False
+        self.lines, self.line, self.gap, self.space = [], [], 0, False  # the current line is kept in parts
 
     def text(self, data: str, indent: str = "") -> None:
-        for i, part in enumerate(SPACE.split(data)):
-            self.space |= i > 0
-            if part:
-                if not self.line:
-                    if self.lines and self.gap > 1:
-                        self.lines.append("")
-                    self.line, self.gap = indent + part, 0
-                else:
-                    self.line += " " * self.space + part
-                self.space = False
+        spaced = SPACE.sub(" ", data)
+        shown = spaced.strip(" ")
+        self.space |= spaced.startswith(" ")
+        if shown:
+            if not self.line:
+                if self.lines and self.gap > 1:
+                    self.lines.append("")
+                self.line, self.gap = [indent + shown], 0
+            else:
+                self.line.append(" " * self.space + shown)
+            self.space = spaced.endswith(" ")
 
     def verbatim(self, data: str) -> None:
         first, *rest = data.split("\n")
-        self.line += first
+        self.line += [first] if first else []
         for line in rest:
-            self.lines.append(self.line)
-            self.line = line
+            self.lines.append("".join(self.line))
+            self.line = [line] if line else []
 
     def whole_line(self, line: str) -> None:
         """A line that keeps its spaces."""
@@ -118,8 +124,8 @@ class Layout:
     def end_line(self, gap: int = 1) -> None:
         """End the line; ``gap`` 2 asks for an empty line before the next text."""
         if self.line:
-            self.lines.append(self.line.rstrip())
-        self.line, self.space, self.gap = "", False, max(self.gap, gap)
+            self.lines.append("".join(self.line).rstrip())
+        self.line, self.space, self.gap = [], False, max(self.gap, gap)
 
     def result(self) -> str:
         self.end_line()
@@ -139,7 +145,8 @@ def rendered(html: str | None) -> str | None:
         return None
     builder = TreeBuilder()
     builder.feed(html)
-    builder.close()
+    if not LEFT_OPEN.match(builder.rawdata):
+        builder.close()
     pages, tables, lists, verbatim, marker = [Layout()], [], [], 0, ""
     todo: list[tuple[Node | str, bool]] = [(builder.root, True)]
     while todo:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from feedlens.llm import html_text
@@ -20,6 +22,9 @@ from feedlens.llm import html_text
         ("<pre>a  b\n  c</pre>", "a  b\n  c"),
         ("<details><summary>More</summary>no</details><details open><summary>S</summary>t</details>", "More\n\nS\nt"),
         ("<b>un<i>closed</b> text</i> </nothing><td>cell", "unclosed text cell"),
+        ("<svg><title>no</title><text>drawn</text></svg> <math><mi>x</mi><annotation>no</annotation></math>", "drawn x"),
+        ("seen<!-- never closed <p>no", "seen"), ("seen <a href='x", "seen"), ("1 < 2 & 3", "1 < 2 & 3"),
+        ("<p>a<table><tr><td>b</p>c</table>d", "a\n\nbc\n\nd"),
         ("<head><meta charset=x><body><h1>T</h1>x", "T\n\nx"),
     ],
 )
@@ -34,6 +39,16 @@ def test_deep_and_long_pages_keep_all_words():
     assert html_text.rendered(page).split() == [f"word{i}" for i in range(30_000)]
 
 
+@pytest.mark.parametrize(
+    "page", ["<b><div>" * 20_000, "<p><table>" + "<b><div>" * 20_000, "x<!--" * 50_000, "<a " * 50_000, "</" * 50_000, "<![CDATA[" * 50_000, "word " * 400_000]
+)
+def test_odd_pages_take_linear_time(page):
+    """Pages made up to be slow: with a cost that grows with the square of the length each would take minutes."""
+    started = time.process_time()
+    html_text.rendered(page)
+    assert time.process_time() - started < 15
+
+
 def test_column(spark):
     rows = spark.createDataFrame([(1, "<p>a"), (2, None), (2, None)], "page_id long, html string")
     assert [r[0] for r in rows.select(html_text.visible_text(rows["html"])).collect()] == ["a", None, None]
