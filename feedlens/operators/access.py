@@ -9,6 +9,8 @@ all lines adds one partial row per task rather than a hot partition.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -189,6 +191,16 @@ def resource_path(resource: Column) -> Column:
     return F.substring_index(resource, "?", 1)
 
 
+def anonymized(timed: DataFrame, secret: str) -> DataFrame:
+    """Requests with a keyed hash of the address as ``client`` and without all that might name a visitor.
+
+    Without the secret nobody can tell an address's pseudonym, not even from a list of all addresses.
+    """
+    inner, outer = [hashlib.sha256(f"{use}:{secret}".encode()).hexdigest() for use in ("inner", "outer")]
+    client = F.sha2(F.concat(F.lit(outer), F.sha2(F.concat(F.lit(inner), F.col("ip")), 256)), 256)
+    return timed.select(client.alias("client"), "event_ts", "method", resource_path(F.col("resource")).alias("path"), "status", "response_size")
+
+
 def resource_path_counts(requests: DataFrame) -> DataFrame:
     """Requests, distinct raw resources and errors per path with the query string removed."""
     return requests.groupBy(resource_path(F.col("resource")).alias("path")).agg(

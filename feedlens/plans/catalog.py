@@ -92,6 +92,7 @@ JOBS: dict[str, Job] = {
     "city_year_totals_export": reports.city_year_totals_export,
     "access_log_report": reports.access_log_report,
     "access_partitioned_export": reports.access_partitioned_export,
+    "access_anonymized_export": reports.access_anonymized_export,
     "sales_incremental_ingest": incremental.sales_incremental_ingest,
     "sales_totals_upsert": incremental.sales_totals_upsert,
     "stream_sales_city_totals": stream_jobs.stream_sales_city_totals,

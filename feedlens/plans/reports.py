@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from feedlens.functions.number_text import java_double_text_udf
 from feedlens.functions.timeparts import utc_day
 from feedlens.operators import access as access_ops
 from feedlens.operators import sales as sales_ops
+from feedlens.sources.published import publish, published
 from feedlens.sources.storage import fresh_output_dir, materialize, path_exists, write_table
 from feedlens.sources.tables import access_feed, load_table
 from feedlens.sources.text_lines import read_text_lines as lines_of
@@ -79,16 +82,28 @@ def access_log_report(spark: SparkSession, folder: str, n: int = 5) -> DataFrame
 
 
 def access_partitioned_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Write timed requests to a Parquet folder partitioned by UTC event day, and read it back.
+    """Publish timed requests in folders by UTC event day, and read them back.
 
-    Partitions are overwritten dynamically: rewriting replaces the days written and leaves other
-    days alone, so a rerun never appends duplicates. Rows without an event time go to the NULL day.
+    A rerun replaces the days it writes and leaves other days alone (see ``sources.published``). Rows
+    without an event time go to the NULL day.
     """
     path = out or fresh_output_dir(spark, "access_by_day")
     timed = access_ops.parse_access_time(access_feed(spark, folder))
     rows = timed.withColumn("day", utc_day(F.col("event_ts")))
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    publish(rows, path, "day")
+    return published(spark, path, rows.schema, "day")
+
+
+def access_anonymized_export(spark: SparkSession, folder: str, out: str | None = None, secret: str | None = None) -> DataFrame:
+    """Publish timed requests with a pseudonym for each address, and read them back; a rerun replaces them.
+
+    The same ``secret`` gives the same pseudonyms in every run. Without one a new secret is drawn and forgotten, so
+    that the clients of two runs can't be matched.
+    """
+    path = out or fresh_output_dir(spark, "anonymized-access")
+    rows = access_ops.anonymized(access_ops.parse_access_time(access_feed(spark, folder)), secret or secrets.token_hex(32))
+    publish(rows, path)
+    return published(spark, path, rows.schema)
 
 
 def text_folder_reports(spark: SparkSession, folder: str, sales_path: str | None = None, log_path: str | None = None) -> DataFrame:

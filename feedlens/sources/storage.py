@@ -35,14 +35,30 @@ def fresh_output_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/feedlens/{label}-{uuid.uuid4().hex}"
 
 
+def file_system(spark: SparkSession, path: str):
+    """``path`` and its file system in Hadoop's API, which works for any scheme."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, checked through Hadoop's file system API (works for any scheme)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Whether ``path`` exists."""
+    hadoop_path, fs = file_system(spark, path)
     return bool(fs.exists(hadoop_path))
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none if it doesn't exist."""
+    hadoop_path, fs = file_system(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hadoop_path)] if fs.exists(hadoop_path) else []
+
+
+def write_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (never replacing an existing one)."""
+    hadoop_path, fs = file_system(spark, path)
+    fs.create(hadoop_path, False).close()
+
+
 def write_table(df, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None):
     """Write ``df`` as a Parquet table folder and return the table read back from it.
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlens.sources.storage import path_exists
+from feedlens.sources.storage import names_in, path_exists, write_marker
 
 
 def stream_table(
@@ -55,37 +55,14 @@ def stream_text_lines(
     )
 
 
-def _write_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file (never replacing an existing one)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.create(p, False).close()
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def _committed_attempts(spark: SparkSession, root: str) -> dict[int, str]:
     """Committed attempt per epoch: the first marker name in byte order, so readers agree."""
-    p, fs = _fs(spark, root)
-    if not fs.exists(p):
-        return {}
     out: dict[int, str] = {}
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if not name.startswith("epoch="):
-            continue
-        markers = sorted(
-            m.getPath().getName()[len("_COMMITTED_") :]
-            for m in fs.listStatus(status.getPath())
-            if m.getPath().getName().startswith("_COMMITTED_")
-        )
-        if markers:
-            out[int(name.split("=", 1)[1])] = markers[0]
+    for name in names_in(spark, root):
+        if name.startswith("epoch="):
+            markers = sorted(m.removeprefix("_COMMITTED_") for m in names_in(spark, f"{root}/{name}") if m.startswith("_COMMITTED_"))
+            if markers:
+                out[int(name.split("=", 1)[1])] = markers[0]
     return out
 
 
@@ -117,7 +94,7 @@ class ResultTable:
                 rows = previous.join(batch.select(*self.keys), self.keys, "left_anti").unionByName(batch)
         attempt = uuid.uuid4().hex
         self.finish(rows).write.mode("errorifexists").parquet(f"{self._epoch(batch_id)}/attempt={attempt}")
-        _write_marker(spark, f"{self._epoch(batch_id)}/_COMMITTED_{attempt}")
+        write_marker(spark, f"{self._epoch(batch_id)}/_COMMITTED_{attempt}")
 
     def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         table = self.latest(spark)
@@ -152,7 +129,7 @@ class AppendTable:
         attempt = uuid.uuid4().hex
         folder = f"{self.root}/epoch={batch_id:020d}"
         new.join(stored, known, "left_anti").write.mode("errorifexists").parquet(f"{folder}/attempt={attempt}")
-        _write_marker(spark, f"{folder}/_COMMITTED_{attempt}")
+        write_marker(spark, f"{folder}/_COMMITTED_{attempt}")
 
 
 def run_to_completion(query_builder, checkpoint: str) -> None:
