@@ -34,7 +34,9 @@ IMPLIED_ENDS = {
     "th": (frozenset({"td", "th"}), frozenset({"tr", "table"})),
     **{tag: (frozenset({"thead", "tbody", "tfoot", "caption", "colgroup"}), frozenset({"table"})) for tag in ("thead", "tbody", "tfoot")},
 }
-HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
+#: What can stand in a head; any other tag, and text, ends it.
+IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
+HIDDEN_STYLE = re.compile(r"(?<![\w-])(display\s*:\s*none|visibility\s*:\s*(hidden|collapse))(?![\w-])", re.I)
 #: A tag or comment that never ends, which hides the rest of the page.
 LEFT_OPEN = re.compile(r"<[a-zA-Z/!?]")
 SPACE = re.compile(r"[ \t\n\r\f]+")
@@ -70,7 +72,7 @@ class TreeBuilder(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag in IMPLIED_ENDS:
             self._end(*IMPLIED_ENDS[tag])
-        if tag == "body":
+        if tag == "body" or self.path[-1].tag == "head" and tag not in IN_HEAD:
             self._end(frozenset({"head"}))
         if tag in ("td", "th") and self.path[-1].tag in ("table", "thead", "tbody", "tfoot"):
             self.handle_starttag("tr", [])
@@ -85,6 +87,8 @@ class TreeBuilder(HTMLParser):
             self._end(frozenset({tag}), frozenset({"table"} if tag != "table" else ()))
 
     def handle_data(self, data):
+        if self.path[-1].tag == "head" and SPACE.sub("", data):
+            self._end(frozenset({"head"}))
         self.path[-1].children.append(data)
 
 

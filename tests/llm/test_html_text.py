@@ -26,6 +26,9 @@ from feedlens.llm import html_text
         ("seen<!-- never closed <p>no", "seen"), ("seen <a href='x", "seen"), ("1 < 2 & 3", "1 < 2 & 3"),
         ("<p>a<table><tr><td>b</p>c</table>d", "a\n\nbc\n\nd"),
         ("<head><meta charset=x><body><h1>T</h1>x", "T\n\nx"),
+        ("<head><title>T</title><p>Hello", "Hello"), ("<html><head>\n<style>p{}</style>\nHello <b>you</b>", "Hello you"),
+        ("<head><noscript><p>no</p></noscript><meta name=a><script>no</script></head>yes", "yes"),
+        ("<p style='backface-visibility:hidden'>a<p style='color:red;visibility: hidden'>no<p style='--display:none'>b", "a\n\nb"),
     ],
 )
 def test_pages(html, text):
