@@ -116,3 +116,9 @@ def referrer_host(referrer: Column) -> Column:
     """
     host = F.lower(F.regexp_extract(referrer, r"://([^/?#:]*)", 1))
     return F.when((F.instr(referrer, "://") > 0) & (host != F.lit("")), host)
+
+
+def edge_server(file_name: Column) -> Column:
+    """The server that wrote a log file: the name between the first and second '/', NULL without two."""
+    pattern = "^[^/]*/([^/]*)/"
+    return F.when(file_name.rlike(pattern), F.regexp_extract(file_name, pattern, 1))

@@ -25,5 +25,11 @@ def fold_udf(values: pd.Series) -> pd.Series:
     return values.map(fold, na_action="ignore")
 
 
+@F.pandas_udf(T.StringType())
+def fold_fully_udf(values: pd.Series) -> pd.Series:
+    """``fold`` of folded texts: capitals that have no single lower-case character get the same form as small letters."""
+    return values.map(lambda text: fold(fold(text)), na_action="ignore")
+
+
 # Ship this module's code with the UDF so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

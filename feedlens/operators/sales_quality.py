@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions import sales_fields as S
-from feedlens.functions.text import fold_udf
+from feedlens.functions.text import fold_fully_udf, fold_udf
 from feedlens.operators.sales import classify_sales_lines, parse_sales, sales_by_city_year
 
 
@@ -81,7 +81,7 @@ def sales_by_city_folded(sales: DataFrame) -> DataFrame:
     Totals are summed per raw spelling first, folded once per spelling, then re-summed.
     """
     per_city = sales.groupBy("city").agg(F.count(F.lit(1)).alias("_n"), F.sum("price").alias("_t"))
-    folded = per_city.select(fold_udf(F.col("city")).alias("city"), "_n", "_t")
+    folded = per_city.select(fold_fully_udf(F.col("city")).alias("city"), "_n", "_t")
     return folded.groupBy("city").agg(F.sum("_n").cast("bigint").alias("lines"), F.sum("_t").alias("total"))
 
 

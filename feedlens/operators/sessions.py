@@ -27,7 +27,7 @@ def _micros(col: str) -> Column:
     return F.unix_micros(F.col(col))
 
 
-def _rows(timed: DataFrame, gap_seconds: int) -> DataFrame:
+def sliced_requests(timed: DataFrame, gap_seconds: int) -> DataFrame:
     """Timed requests with their path and slice."""
     length = F.lit(max(gap_seconds * MICROS_PER_SECOND, 1))
     return timed.where(F.col("event_ts").isNotNull()).select(
@@ -36,7 +36,7 @@ def _rows(timed: DataFrame, gap_seconds: int) -> DataFrame:
     )
 
 
-def _with_session(slices: DataFrame, gap_seconds: int) -> DataFrame:
+def with_session(slices: DataFrame, gap_seconds: int) -> DataFrame:
     """Add ``session_start`` to ``slices`` (ip, slice, begin, end), one row per address and slice."""
     timeline = Window.partitionBy("ip").orderBy("slice")
     previous = F.lag("end").over(timeline)
@@ -55,12 +55,12 @@ def sessionize_clients(timed: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     Requests are reduced to one row per (ip, slice, resource), checkpointed, so the log is parsed once.
     """
     per_resource = materialize(
-        _rows(timed, gap_seconds)
+        sliced_requests(timed, gap_seconds)
         .groupBy("ip", "slice", "resource")
         .agg(F.min("event_ts").alias("begin"), F.max("event_ts").alias("end"), F.count(F.lit(1)).alias("n"), F.count_if(is_error(F.col("status"))).alias("e"))
     )
     slices = per_resource.groupBy("ip", "slice").agg(F.min("begin").alias("begin"), F.max("end").alias("end"))
-    starts = _with_session(slices, gap_seconds).select("ip", "slice", "session_start")
+    starts = with_session(slices, gap_seconds).select("ip", "slice", "session_start")
     per_session_resource = (
         per_resource.join(starts, ["ip", "slice"])
         .groupBy("ip", "session_start", "resource")
@@ -88,7 +88,7 @@ def resource_transitions(timed: DataFrame, gap_seconds: int = 1800) -> DataFrame
     # consecutive copies form (path, path) pairs, k - 1 of them, and only distinct records are
     # ordered, so a record delivered a million times never lands in one window.
     instant = ["ip", "slice", "event_ts"]
-    records = _rows(timed, gap_seconds).groupBy(*instant, *TIE_ORDER).agg(F.count(F.lit(1)).alias("_k"))
+    records = sliced_requests(timed, gap_seconds).groupBy(*instant, *TIE_ORDER).agg(F.count(F.lit(1)).alias("_k"))
     w = Window.partitionBy(*instant).orderBy(*TIE_ORDER)
     steps = records.select(*instant, F.struct(*TIE_ORDER).alias("_o"), "_k", F.lag("path").over(w).alias("_before"), "path")
     one = F.lit(1).cast("bigint")
@@ -106,7 +106,7 @@ def resource_transitions(timed: DataFrame, gap_seconds: int = 1800) -> DataFrame
     slices = instants.groupBy("ip", "slice").agg(
         F.min("event_ts").alias("begin"), F.max("event_ts").alias("end"), F.min_by("_head", "event_ts").alias("_head"), F.max_by("_tail", "event_ts").alias("_tail")
     )
-    placed = _with_session(slices, gap_seconds).withColumn("_before", F.lag("_tail").over(Window.partitionBy("ip").orderBy("slice")))
+    placed = with_session(slices, gap_seconds).withColumn("_before", F.lag("_tail").over(Window.partitionBy("ip").orderBy("slice")))
     # A slice that doesn't start a session follows on from the one before.
     across = placed.where(F.col("session_start") < F.col("begin")).select("ip", "session_start", F.col("_before").alias("from_path"), F.col("_head").alias("to_path"), one.alias("_n"))
     inside = instants.select("ip", "slice", F.lag("_tail").over(Window.partitionBy("ip", "slice").orderBy("event_ts")).alias("from_path"), F.col("_head").alias("to_path"), one.alias("_n"))
@@ -137,13 +137,13 @@ def session_conversion(
     path); it converts when any of its requests is a goal path. Requests are reduced to one row per
     (ip, slice) before they are moved, keeping the slice's first path and whether it hit a goal.
     """
-    slices = _rows(timed, gap_seconds).groupBy("ip", "slice").agg(
+    slices = sliced_requests(timed, gap_seconds).groupBy("ip", "slice").agg(
         F.min("event_ts").alias("begin"),
         F.max("event_ts").alias("end"),
         F.min(F.struct("event_ts", *TIE_ORDER)).getField("path").alias("_path"),
         F.max(reaches_goal(F.col("path"), goals)).alias("_goal"),
     )
-    per_session = _with_session(slices, gap_seconds).groupBy("ip", "session_start").agg(
+    per_session = with_session(slices, gap_seconds).groupBy("ip", "session_start").agg(
         F.min_by("_path", "slice").alias("entry_path"), F.max("_goal").alias("_converted")
     )
     per_entry = per_session.groupBy("entry_path").agg(

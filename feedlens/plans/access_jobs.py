@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.operators import access as ops
-from feedlens.operators import clients, graph, models, sessions, sketches, traffic
-from feedlens.sources.tables import access_feed, client_labels
+from feedlens.operators import clients, graph, models, networks, sessions, sketches, traffic, visit_patterns
+from feedlens.sources.tables import access_feed, client_labels, load_table
 
 
 def access_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -184,3 +184,21 @@ def hourly_traffic_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def label_agreement(spark: SparkSession, folder: str) -> DataFrame:
     return models.label_agreement(ops.parse_access_log(access_lines(spark, folder), with_rest=True), client_labels(spark, folder))
+
+
+def busy_networks(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
+    return networks.busy_networks(requests(spark, folder), share)
+
+
+def blocked_clients_served(spark: SparkSession, folder: str) -> DataFrame:
+    return networks.blocked_clients_served(timed_requests(spark, folder), load_table(spark, folder, "block_list"))
+
+
+def checkout_funnel(
+    spark: SparkSession, folder: str, steps: tuple[str, ...] = visit_patterns.CHECKOUT_STEPS, limit_seconds: int = 3600
+) -> DataFrame:
+    return visit_patterns.checkout_funnel(timed_requests(spark, folder), steps, limit_seconds)
+
+
+def pages_visited_together(spark: SparkSession, folder: str, share: float = 0.01, min_clients: int = 10) -> DataFrame:
+    return visit_patterns.pages_visited_together(timed_requests(spark, folder), share, min_clients)

@@ -105,4 +105,12 @@ JOBS: dict[str, Job] = {
     "stream_hourly_traffic": stream_jobs.stream_hourly_traffic,
     "stream_error_rate_windows": stream_jobs.stream_error_rate_windows,
     "stream_client_sessions": stream_jobs.stream_client_sessions,
+    "sales_by_intended_city": sales_jobs.sales_by_intended_city,
+    "sales_level_shifts": sales_jobs.sales_level_shifts,
+    "busy_networks": access_jobs.busy_networks,
+    "blocked_clients_served": access_jobs.blocked_clients_served,
+    "checkout_funnel": access_jobs.checkout_funnel,
+    "pages_visited_together": access_jobs.pages_visited_together,
+    "access_lookup_store": reports.access_lookup_store,
+    "stream_server_outages": stream_jobs.stream_server_outages,
 }

@@ -11,6 +11,7 @@ from feedlens.functions.number_text import java_double_text_udf
 from feedlens.functions.timeparts import utc_day
 from feedlens.operators import access as access_ops
 from feedlens.operators import sales as sales_ops
+from feedlens.sources.lookup_store import file_ranges, store_for_lookups
 from feedlens.sources.published import publish, published
 from feedlens.sources.storage import fresh_output_dir, materialize, path_exists, write_table
 from feedlens.sources.tables import access_feed, load_table
@@ -106,6 +107,13 @@ def access_anonymized_export(spark: SparkSession, folder: str, out: str | None =
     return published(spark, path, rows.schema)
 
 
+def access_lookup_store(spark: SparkSession, folder: str, out: str | None = None, files: int = 64) -> DataFrame:
+    """Store timed requests for lookups by client or hour, and list the files with the addresses and times in each."""
+    path = out or fresh_output_dir(spark, "access-lookup")
+    store_for_lookups(access_ops.parse_access_time(access_feed(spark, folder)), path, files)
+    return file_ranges(spark.read.parquet(path))
+
+
 def text_folder_reports(spark: SparkSession, folder: str, sales_path: str | None = None, log_path: str | None = None) -> DataFrame:
     """Sales per city, sales per city and year, and the access-log report, from folders of raw text files.
 

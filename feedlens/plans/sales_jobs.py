@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedlens.operators import city_spelling, level_shifts
 from feedlens.operators import sales as ops
-from feedlens.sources.tables import sales_feed
+from feedlens.sources.tables import load_table, sales_feed
 from feedlens.sources.text_lines import LINES_COLUMNS
 
 
@@ -91,3 +92,13 @@ def sales_by_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_city_mix(spark: SparkSession, folder: str) -> DataFrame:
     return ops.store_city_mix(parsed_sales(spark, folder))
+
+
+def sales_by_intended_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals over till files and hand-typed sheets, with misspelt cities credited to the city that was meant."""
+    typed = load_table(spark, folder, "typed_sales").select(*LINES_COLUMNS)
+    return city_spelling.sales_by_intended_city(ops.parse_sales(sales_lines(spark, folder).unionByName(typed)))
+
+
+def sales_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    return level_shifts.sales_level_shifts(parsed_sales(spark, folder))

@@ -17,7 +17,8 @@ from feedlens.functions.timeparts import utc_floor
 from feedlens.operators import access as access_ops
 from feedlens.operators import sales as sales_ops
 from feedlens.operators import sales_quality
-from feedlens.sources.storage import fresh_output_dir
+from feedlens.operators.outages import outages, window_counts
+from feedlens.sources.storage import fresh_output_dir, materialize
 from feedlens.streaming.io import AppendTable, ResultTable, read_file_sink, run_to_completion, stream_table, stream_text_lines
 
 SALES_FEED_SCHEMA = T.StructType(
@@ -87,6 +88,16 @@ ERROR_WINDOWS = T.StructType(
         T.StructField("error_pct", T.DoubleType()),
     ]
 )
+OUTAGES = T.StructType(
+    [
+        T.StructField("server", T.StringType()),
+        T.StructField("outage_start", T.TimestampType()),
+        T.StructField("outage_end", T.TimestampType()),
+        T.StructField("requests", T.LongType()),
+        T.StructField("errors", T.LongType()),
+        T.StructField("clients", T.LongType()),
+    ]
+)
 SESSIONS = T.StructType(
     [
         T.StructField("ip", T.StringType()),
@@ -221,6 +232,17 @@ def hourly_traffic_stream(spark, source, out, checkpoint, glob="*.parquet", max_
     run_to_completion(hourly.writeStream.outputMode("update").foreachBatch(sink.write_batch), checkpoint)
 
 
+def server_outages_stream(spark, source, out, checkpoint, glob="*.parquet", max_files=None) -> None:
+    """Outages of edge servers, listed from their first failing window on and extended while they last.
+
+    Late records may begin, join or end outages at any time, so counts are kept per ten-minute window without a watermark: one
+    row per server and window, and one per client that met an error there. Every trigger lists the outages anew.
+    """
+    counts = window_counts(access_ops.parse_access_time(_access(spark, source, glob, max_files)))
+    sink = ResultTable(out, finish=lambda rows: outages(materialize(rows)))
+    run_to_completion(counts.writeStream.outputMode("complete").foreachBatch(sink.write_batch), checkpoint)
+
+
 def error_rate_windows_stream(
     spark, source, out, checkpoint, window: str = "5 minutes", lateness: str = "2 hours", glob="*.parquet", max_files=None
 ) -> None:
@@ -312,3 +334,9 @@ def stream_client_sessions(spark: SparkSession, folder: str, out: str | None = N
     out, checkpoint = _paths(spark, "stream_client_sessions", out, checkpoint)
     client_sessions_stream(spark, folder, out, checkpoint, glob="access_feed.parquet")
     return read_file_sink(spark, out, SESSIONS)
+
+
+def stream_server_outages(spark: SparkSession, folder: str, out: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    out, checkpoint = _paths(spark, "stream_server_outages", out, checkpoint)
+    server_outages_stream(spark, folder, out, checkpoint, glob="access_feed.parquet")
+    return ResultTable(out).read(spark, OUTAGES)
