@@ -103,11 +103,16 @@ def bot_classifier(requests_with_rest: DataFrame, labels: DataFrame) -> DataFram
     """Score every address for automated traffic, learned from the latest analyst labels.
 
     Returns ip, bot_score in [0, 1], is_bot (score >= 0.5) and whether the address is labelled.
-    Labels only train the model; scores come from request behaviour alone.
+    Labels only train the model; scores come from request behaviour alone. If no address in the log is labelled, there is
+    nothing to learn from: scores and verdicts are NULL.
     """
     features = materialize(client_features(requests_with_rest))
-    model = train_bot_model(materialize(labelled_features(features, labels)))
+    training = materialize(labelled_features(features, labels))
     labelled = latest_client_labels(labels).select("ip", F.lit(True).alias("labeled"))
+    if training.isEmpty():
+        unscored = features.join(labelled, "ip", "left")
+        return unscored.selectExpr("ip", "cast(NULL AS double) AS bot_score", "cast(NULL AS boolean) AS is_bot", "coalesce(labeled, false) AS labeled")
+    model = train_bot_model(training)
     return (
         score(model, features)
         .join(labelled, "ip", "left")

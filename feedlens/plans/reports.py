@@ -12,7 +12,7 @@ from feedlens.functions.timeparts import utc_day
 from feedlens.operators import access as access_ops
 from feedlens.operators import sales as sales_ops
 from feedlens.sources.lookup_store import file_ranges, store_for_lookups
-from feedlens.sources.published import publish, published
+from feedlens.sources.published import publish
 from feedlens.sources.storage import fresh_output_dir, materialize, path_exists, write_table
 from feedlens.sources.tables import access_feed, load_table
 from feedlens.sources.text_lines import read_text_lines as lines_of
@@ -91,8 +91,7 @@ def access_partitioned_export(spark: SparkSession, folder: str, out: str | None
     path = out or fresh_output_dir(spark, "access_by_day")
     timed = access_ops.parse_access_time(access_feed(spark, folder))
     rows = timed.withColumn("day", utc_day(F.col("event_ts")))
-    publish(rows, path, "day")
-    return published(spark, path, rows.schema, "day")
+    return publish(rows, path, "day")
 
 
 def access_anonymized_export(spark: SparkSession, folder: str, out: str | None = None, secret: str | None = None) -> DataFrame:
@@ -103,8 +102,7 @@ def access_anonymized_export(spark: SparkSession, folder: str, out: str | None =
     """
     path = out or fresh_output_dir(spark, "anonymized-access")
     rows = access_ops.anonymized(access_ops.parse_access_time(access_feed(spark, folder)), secret or secrets.token_hex(32))
-    publish(rows, path)
-    return published(spark, path, rows.schema)
+    return publish(rows, path)
 
 
 def access_lookup_store(spark: SparkSession, folder: str, out: str | None = None, files: int = 64) -> DataFrame:

@@ -1,47 +1,32 @@
-"""Table folders whose content a new run replaces, without removing what earlier runs wrote.
+"""Table folders whose content a new run replaces, so that a plain read of the folder sees the newest rows only.
 
-Each run writes its rows to a new ``version=...`` folder and then a marker that names it. Readers see finished
-versions only, so a run that fails or is still going changes nothing for them. Old versions can be
-deleted by whoever owns the folder once nobody reads them.
+A run writes its rows to a hidden folder first. Then it moves the files that they replace into another hidden folder, and its own
+into their place. Readers skip both, as their names begin with '_'. Nothing is deleted: whoever owns the folder can drop
+``_replaced-...`` at any time. A run that fails while it writes changes nothing; one that fails while it moves is mended by the next.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame
 
-from feedlens.sources.storage import names_in, write_marker
+from feedlens.sources.storage import move, names_in
 
-MARKER = "_FINISHED_"
 
+def publish(rows: DataFrame, path: str, partition: str | None = None) -> DataFrame:
+    """Make ``rows`` the content of the table in ``path``, and return the table read back.
 
-def finished_versions(spark: SparkSession, path: str) -> list[str]:
-    """Versions in the folder ``path``, oldest first."""
-    return sorted(name.removeprefix(MARKER) for name in names_in(spark, path) if name.startswith(MARKER))
-
-
-def publish(rows: DataFrame, path: str, partition: str | None = None) -> None:
-    """Write ``rows`` as the newest version of the table in ``path``, in a folder for each value of ``partition``."""
-    spark = rows.sparkSession
-    earlier = finished_versions(spark, path)
-    number = int(earlier[-1].split("-")[0]) + 1 if earlier else 1
-    version = f"{number:010d}-{uuid.uuid4().hex}"
+    With ``partition``, each of its values has a folder, and only those of values in ``rows`` are replaced.
+    """
+    spark, run = rows.sparkSession, uuid.uuid4().hex
+    written, replaced = f"{path}/_written-{run}", f"{path}/_replaced-{run}"
     writer = rows.write.mode("errorifexists")
-    (writer.partitionBy(partition) if partition else writer).parquet(f"{path}/version={version}")
-    write_marker(spark, f"{path}/{MARKER}{version}")
-
-
-def published(spark: SparkSession, path: str, schema: T.StructType, partition: str | None = None) -> DataFrame:
-    """The table in ``path``: its newest version, or for each value of ``partition`` the newest one that has it."""
-    newest: dict[str, str] = {}
-    for version in finished_versions(spark, path):
-        folder = f"{path}/version={version}"
-        if partition is None:
-            newest = {"": folder}
-        else:
-            newest |= {name: f"{folder}/{name}" for name in names_in(spark, folder) if name.startswith(f"{partition}=")}
-    if not newest:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(*newest.values()).select(*schema.fieldNames())
+    (writer.partitionBy(partition) if partition else writer).parquet(written)
+    kind = f"{partition}=" if partition else "part-"
+    new = [name for name in names_in(spark, written) if name.startswith(kind)]
+    old = [name for name in names_in(spark, path) if name.startswith(kind) and (name in new or not partition)]
+    for names, source, target in ((old, path, replaced), (new, written, path)):
+        for name in names:
+            move(spark, f"{source}/{name}", target)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)

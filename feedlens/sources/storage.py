@@ -53,6 +53,15 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hadoop_path)] if fs.exists(hadoop_path) else []
 
 
+def move(spark: SparkSession, path: str, folder: str) -> None:
+    """Move a file or folder into ``folder``, which is created if need be."""
+    source, fs = file_system(spark, path)
+    target, _ = file_system(spark, folder)
+    fs.mkdirs(target)
+    if not fs.rename(source, target):
+        raise OSError(f"can't move {path} to {folder}")
+
+
 def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (never replacing an existing one)."""
     hadoop_path, fs = file_system(spark, path)
