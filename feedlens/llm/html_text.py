@@ -40,6 +40,8 @@ HIDDEN_STYLE = re.compile(r"(?<![\w-])(display\s*:\s*none|visibility\s*:\s*(hidd
 #: A tag or comment that never ends, which hides the rest of the page.
 LEFT_OPEN = re.compile(r"<[a-zA-Z/!?]")
 SPACE = re.compile(r"[ \t\n\r\f]+")
+#: Most characters of a table cell that other rows are lined up with.
+WIDEST_CELL = 60
 
 
 class Node:
@@ -137,9 +139,17 @@ class Layout:
 
 
 def aligned(rows: list[list[str]]) -> list[str]:
-    """A line per table row, with every column as wide as its widest cell."""
+    """A line per table row, with every column as wide as its widest cell of up to ``WIDEST_CELL`` characters.
+
+    Longer cells push the rest of their own row aside, as in pages that use a table for their layout. So a table's text grows
+    with the page only.
+    """
     rows = [[" ".join(cell.split()) for cell in row] for row in rows]
-    widths = [max(len(row[i]) for row in rows if i < len(row)) for i in range(max(map(len, rows), default=0))]
+    widths = [0] * max(map(len, rows), default=0)
+    for row in rows:
+        for i, cell in enumerate(row):
+            if widths[i] < len(cell) <= WIDEST_CELL:
+                widths[i] = len(cell)
     return ["  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip() for row in rows if any(row)]
 
 

@@ -20,7 +20,8 @@ from feedlens.sources.tables import load_table
 
 #: Trigrams are counted in 2**BITS buckets; the model holds a number for each bucket and language.
 BITS = 15
-ROUNDS = 12
+#: Shares are final when none changes by more than this in a round.
+SETTLED = 1e-4
 #: What another language must add to the log likelihood, times the log of the text's trigrams.
 PENALTY = 4.0
 UNKNOWN = "und"
@@ -67,9 +68,10 @@ def trained(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
 def proportions(chances: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, float]:
     """Shares of the languages (columns of ``chances``) by expectation maximisation, and the log likelihood."""
     shares = np.full(chances.shape[1], 1 / chances.shape[1])
-    for _ in range(ROUNDS):
-        whole = chances @ shares
-        shares = shares * ((counts / whole) @ chances) / counts.sum()
+    change = 1.0
+    while change > SETTLED:
+        new = shares * ((counts / (chances @ shares)) @ chances) / counts.sum()
+        change, shares = np.abs(new - shares).max(), new
     return shares, float(counts @ np.log(chances @ shares))
 
 

@@ -26,6 +26,8 @@ CLOSED = r"[.!?:;…。！？][)\]}\"'”’»]*\s*$"
 #: Runs of symbols or repeated marks, as in words dressed up with them.
 DECORATION = r"[#*$%&<>=~^_!?]{2,}"
 SEPARATOR = "[|»›•·]"
+#: Only lines of fewer words can be notices: a longer one that names a policy is about it.
+NOTICE = 40
 #: Phrases of page furniture and notices, in lower case.
 BOILERPLATE = (
     "all rights reserved", "licensed under", "terms of use", "terms of service", "privacy policy", "cookie policy", "cookie settings",
@@ -46,7 +48,7 @@ def good_line(line: Column, n: Column) -> Column:
     unclosed = (n < SHORT_LINE) & ~line.rlike(CLOSED)
     lowered = F.lower(line)
     notice = reduce(Column.__or__, [F.contains(lowered, F.lit(phrase)) for phrase in BOILERPLATE])
-    return ~(unclosed | navigation | decorated | notice)
+    return ~(unclosed | navigation | decorated | (notice & (n < NOTICE)))
 
 
 def window_at(place: Column) -> list[Column]:

@@ -52,6 +52,15 @@ def test_odd_pages_take_linear_time(page):
     assert time.process_time() - started < 15
 
 
+def test_text_of_layout_tables_grows_with_the_page():
+    long = "word " * 10_000
+    page = f"<table><tr><td>{long}<td>side" + "<tr><td>a<td>b" * 4000 + "<tr><td>longer<td>b</table>"
+    text = html_text.rendered(page)
+    assert len(text) < 2 * len(page)
+    assert text.split() == [*long.split(), "side", *["a", "b"] * 4000, "longer", "b"]
+    assert text.splitlines()[1] == "a       b"
+
+
 def test_column(spark):
     rows = spark.createDataFrame([(1, "<p>a"), (2, None), (2, None)], "page_id long, html string")
     assert [r[0] for r in rows.select(html_text.visible_text(rows["html"])).collect()] == ["a", None, None]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 
 from feedlens.llm import language_mix
@@ -33,6 +34,17 @@ def test_mixtures_and_texts_without_letters(spark):
     assert language_mix.mixture("a", model)
 
 
+def test_shares_are_the_likeliest():
+    """Made-up chances of four trigrams in two languages, against trying a thousand mixtures."""
+    chances = np.array([[0.6, 0.2], [0.2, 0.3], [0.1, 0.1], [0.1, 0.4]])
+    for counts in ([60, 20, 10, 10], [1, 0, 0, 3], [500, 300, 100, 350], [0, 0, 0, 9]):
+        counts = np.array(counts, float)
+        shares, likelihood = language_mix.proportions(chances, counts)
+        tried = {k / 1000: counts @ np.log(chances @ [k / 1000, 1 - k / 1000]) for k in range(1001)}
+        assert shares[0] == pytest.approx(max(tried, key=tried.get), abs=0.02)
+        assert likelihood == pytest.approx(max(tried.values()), abs=0.05)
+
+
 def test_unknown_texts_are_rejected_and_columns_stay(spark):
     rows = documents(spark).select("doc_id", "text", "lang").limit(300)
     odd = spark.createDataFrame([(-1, None, "en"), (-2, "", None), (-3, "12 34", "en"), (None, "the and of the", "en"), (None, "the and of the", "en")], rows.schema)

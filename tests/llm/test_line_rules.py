@@ -52,6 +52,12 @@ def test_single_lines(spark, line, good):
     assert row.clean_text == (line if good else "")
 
 
+def test_an_article_about_a_notice_is_kept(spark):
+    article = " ".join(f"The {i}th clause of the privacy policy changed what{i} the {i * 7} readers agreed{i} to." for i in range(12))
+    row = line_rules.judged(spark.createDataFrame([(1, article)], "doc_id long, text string")).first()
+    assert row.kept and row.clean_text == article
+
+
 def test_documents_that_lose_most_text_are_rejected(spark):
     prose = "\n".join(" ".join(f"word{i * k}" for k in range(7, 40)) + "." for i in (101, 103, 107, 109))
     menu = "\n".join(f"Item {i} | Offer {i} | Price {i} | Basket {i}" for i in range(40))
