@@ -81,11 +81,12 @@ def blocked_clients_served(timed: DataFrame, entries: DataFrame) -> DataFrame:
     time = F.unix_micros("event_ts")
     seen = timed.where("event_ts IS NOT NULL").groupBy(edge_server(F.col("file_name")).alias("server"), "ip", time.alias("time"))
     seen = seen.agg(F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status") < 400).alias("served"))
-    addresses = seen.select("ip").distinct().withColumn("whole", address_bits_udf("ip"))
+    addresses = materialize(seen.groupBy("ip").agg(F.min("time").alias("first"), F.max("time").alias("last")))
+    first, last = addresses.select(F.min("first")).scalar(), addresses.select(F.max("last")).scalar()
+    addresses = addresses.withColumn("whole", address_bits_udf("ip"))
     fitting = F.array(*[F.left("whole", F.lit(n)) for n in sorted(lengths)]).cast("array<string>")
     prefixes = addresses.where("whole IS NOT NULL").select("ip", F.explode(F.array_distinct(fitting)).alias("bits"))
     covered = prefixes.join(spans.select("network", "bits").distinct(), "bits").select("ip", "network")
-    first, last = seen.select(F.min("time")).scalar(), seen.select(F.max("time")).scalar()
     clipped = spans.select("network", "since", "until", F.greatest("since", first).alias("from"), F.least(F.col("until") - 1, last).alias("to")).where("from <= to")
     day = lambda micros: F.floor(micros / F.lit(MICROS_PER_DAY))
     days = clipped.select("network", "since", "until", F.explode(F.sequence(day(F.col("from")), day(F.col("to")))).alias("day"))
