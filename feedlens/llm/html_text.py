@@ -6,6 +6,7 @@ import re
 import sys
 from collections import defaultdict
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -42,16 +43,27 @@ LEFT_OPEN = re.compile(r"<[a-zA-Z/!?]")
 SPACE = re.compile(r"[ \t\n\r\f]+")
 #: Most characters of a table cell that other rows are lined up with.
 WIDEST_CELL = 60
+#: First columns of a table in which cells can span several columns or rows.
+SPANNED_COLUMNS = 100
+
+
+def span(value: str | None) -> int:
+    """Rows or columns that a cell covers; 1 unless ``value`` is a number."""
+    digits = re.match(r"\s*([0-9]{1,5})(?![0-9])", value or "")
+    return int(digits[1]) if digits else 1
 
 
 class Node:
-    """An element with its children: nodes and strings."""
+    """An element with its children: nodes and strings. A table cell also has the columns and rows that it covers."""
 
-    __slots__ = ("tag", "hidden", "open", "children")
+    __slots__ = ("tag", "hidden", "open", "children", "across", "down")
 
     def __init__(self, tag: str, attrs: dict[str, str | None]):
         self.tag, self.children, self.open = tag, [], "open" in attrs
         self.hidden = tag in NEVER_SHOWN or "hidden" in attrs or bool(HIDDEN_STYLE.search(attrs.get("style") or "")) or (tag == "dialog" and not self.open)
+        if tag in ("td", "th"):
+            self.across = span(attrs.get("colspan")) or 1
+            self.down = span(attrs.get("rowspan")) or 65_534  # 0: all rows that follow
 
 
 class TreeBuilder(HTMLParser):
@@ -138,19 +150,47 @@ class Layout:
         return "\n".join(self.lines).strip("\n")
 
 
-def aligned(rows: list[list[str]]) -> list[str]:
-    """A line per table row, with every column as wide as its widest cell of up to ``WIDEST_CELL`` characters.
-
-    Longer cells push the rest of their own row aside, as in pages that use a table for their layout. So a table's text grows
-    with the page only.
+def placed(rows: list[list[tuple[str, int, int]]]) -> list[list[tuple[int, str, int]]]:
+    """For the cells (text, columns, rows) of a table's rows: column, text and columns, with room left below cells of several rows."""
+    found, free = [], [0] * SPANNED_COLUMNS  # the row from which each column is free again
+    for number, row in enumerate(rows):
+        column, cells = 0, []
+        for text, across, down in row:
+            while column < SPANNED_COLUMNS and free[column] > number:
+                column += 1
+            across = max(1, min(across, SPANNED_COLUMNS - column))
+            if down > 1 and column < SPANNED_COLUMNS:
+                free[column : column + across] = [number + down] * across
+            cells.append((column, " ".join(text.split()), across))
+            column += across
+        found.append(cells)
+    return found
+
+
+def aligned(rows: list[list[tuple[str, int, int]]]) -> list[str]:
+    """A line per table row of cells (text, columns, rows), with every column as wide as its widest cell of up to ``WIDEST_CELL`` characters.
+
+    Longer cells push the rest of their own row aside, as in pages that use a table for their layout, and no gap is wider than
+    two such cells. So a table's text grows with the page only.
     """
-    rows = [[" ".join(cell.split()) for cell in row] for row in rows]
-    widths = [0] * max(map(len, rows), default=0)
-    for row in rows:
-        for i, cell in enumerate(row):
-            if widths[i] < len(cell) <= WIDEST_CELL:
-                widths[i] = len(cell)
-    return ["  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip() for row in rows if any(row)]
+    table = placed(rows)
+    widths = [0] * max((cells[-1][0] + 1 for cells in table if cells), default=0)
+    for column, text, across in (cell for cells in table for cell in cells):
+        if across == 1 and widths[column] < len(text) <= WIDEST_CELL:
+            widths[column] = len(text)
+    begins = list(accumulate((width + 2 for width in widths), initial=0))
+    lines = []
+    for cells in table:
+        parts, written, moved, end = [], 0, 0, 0
+        for column, text, _ in cells:
+            at = min(max(begins[column] + moved, end), end + 2 * WIDEST_CELL)
+            moved, end = at - begins[column], at + len(text) + 2
+            if text:
+                parts += [" " * (at - written), text]
+                written = at + len(text)
+        if parts:
+            lines.append("".join(parts))
+    return lines
 
 
 def rendered(html: str | None) -> str | None:
@@ -187,7 +227,7 @@ def rendered(html: str | None) -> str | None:
             else:
                 pages.pop()
                 if tables and tables[-1]:
-                    tables[-1][-1].append(page.result())
+                    tables[-1][-1].append((page.result(), node.across, node.down))
                 else:
                     pages[-1].text(page.result())
         elif tag in PARAGRAPHS:

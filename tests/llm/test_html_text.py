@@ -19,6 +19,9 @@ from feedlens.llm import html_text
         ("<ul><li>a<li>b<ol><li>x</li><li>y</ol><li>c</ul>after", "- a\n- b\n  1. x\n  2. y\n- c\n\nafter"),
         ("<table><tr><th>Name<th>Price<tr><td>Tea<td>3<tr><td>Long name<td>12</table>", "Name       Price\nTea        3\nLong name  12"),
         ("<table><td>a<td>b</table>end", "a  b\n\nend"),
+        ("<table><tr><th colspan=2>Tea and more<th>Sum<tr><td>green<td>black<td>3</table>", "Tea and more  Sum\ngreen  black  3"),
+        ("<table><tr><td rowspan='2'>Fes<td>2023<td>5<tr><td>2024<td>7<tr><td>Rabat<td colspan=x>2024</table>", "Fes    2023  5\n       2024  7\nRabat  2024"),
+        ("<table><tr><td rowspan=0>a<td>b<tr><td>c<tr><td>d<td colspan=0>e</table>", "a  b\n   c\n   d  e"),
         ("<pre>a  b\n  c</pre>", "a  b\n  c"),
         ("<details><summary>More</summary>no</details><details open><summary>S</summary>t</details>", "More\n\nS\nt"),
         ("<b>un<i>closed</b> text</i> </nothing><td>cell", "unclosed text cell"),
@@ -61,6 +64,13 @@ def test_text_of_layout_tables_grows_with_the_page():
     assert text.splitlines()[1] == "a       b"
 
 
+def test_wide_and_tall_cells_take_room_in_proportion():
+    page = "<table><tr>" + "<td rowspan=65534 colspan=1000>" + "w" * 60 + "<td rowspan=9999>b" * 200 + "<tr><td>a" * 20_000 + "<tr><td colspan=99999999999>c</table>"
+    text = html_text.rendered(page)
+    assert len(text) < 20 * len(page)
+    assert text.split() == ["w" * 60, *"b" * 200, *"a" * 20_000, "c"]
+
+
 def test_column(spark):
     rows = spark.createDataFrame([(1, "<p>a"), (2, None), (2, None)], "page_id long, html string")
     assert [r[0] for r in rows.select(html_text.visible_text(rows["html"])).collect()] == ["a", None, None]
