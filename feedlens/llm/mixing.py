@@ -37,14 +37,16 @@ def draw(seed: int, weight: Column, *identity: Column) -> Column:
     return -F.log(uniform) / weight
 
 
-def measured(documents: DataFrame, seed: int = SEED) -> DataFrame:
+def measured(documents: DataFrame, seed: int = SEED, weight: Column | None = None) -> DataFrame:
     """``documents`` (doc_id, text, source) with their ``size`` in words and their ``draw``.
 
     Columns of these names are replaced. Rows equal in doc_id and text draw the same key, so they
-    are taken or left together.
+    are taken or left together. ``weight`` is the quality of a document, by default that of its characters; one below 0.05
+    counts as 0.05, and one that is missing or not a number as 1.
     """
     text = F.col("text")
-    return documents.withColumns({"size": word_count(text), "draw": draw(seed, quality(text), F.col("doc_id"), text)})
+    given = quality(text) if weight is None else F.greatest(F.lit(0.05), F.coalesce(F.nanvl(weight.cast("double"), F.lit(1.0)), F.lit(1.0)))
+    return documents.withColumns({"size": word_count(text), "draw": draw(seed, given, F.col("doc_id"), text)})
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, max_epochs: int = MAX_EPOCHS) -> DataFrame:
@@ -76,7 +78,7 @@ def source_plan(documents: DataFrame, weights: Sequence[float] = WEIGHTS, max_ep
 
     Columns: source, source_size, target, ``epochs`` (whole passes) and ``last_draw``, the key up to
     which documents are taken once more (NULL: none). The sample ends at the document whose middle
-    the remaining budget reaches, so a source misses its target by half a document at most.
+    the remaining budget reaches, so a source misses its target by half a document at most, all rows with one draw counting as one document.
     """
     spark = documents.sparkSession
     sizes = documents.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -105,16 +107,17 @@ def taken(documents: DataFrame, plan: DataFrame) -> DataFrame:
     return joined.withColumn("taken", F.col("copies") * F.col("size")).drop("_source", "epochs", "last_draw")
 
 
-def mixed_documents(documents: DataFrame, weights: Sequence[float] = WEIGHTS, max_epochs: int = MAX_EPOCHS, seed: int = SEED) -> DataFrame:
+def mixed_documents(documents: DataFrame, weights: Sequence[float] = WEIGHTS, max_epochs: int = MAX_EPOCHS, seed: int = SEED, weight: str | None = None) -> DataFrame:
     """The mix itself: each document as many times as its source's plan takes it, with its own columns.
 
-    NULL sources form a source of their own; a NULL text has no words and follows the whole epochs.
+    ``weight`` names a column with the documents' quality, such as a classifier's score. NULL sources form a source of their own; a NULL text has no words and follows the whole epochs.
     No documents give no documents.
     """
-    narrow = measured(documents.select("doc_id", "text", "source"), seed).select("source", "size", "draw")
-    plan = source_plan(write_table(narrow, fresh_output_dir(documents.sparkSession, "mixing-draws")), weights, max_epochs)
     row = documents.select("doc_id", "text", "source", F.struct("*").alias("row"))
-    return taken(measured(row, seed), plan).where(F.col("copies") > 0).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
+    rows = measured(row, seed, F.col("row")[weight] if weight else None)
+    narrow = rows.select("source", "size", "draw")
+    plan = source_plan(write_table(narrow, fresh_output_dir(documents.sparkSession, "mixing-draws")), weights, max_epochs)
+    return taken(rows, plan).where(F.col("copies") > 0).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -70,6 +70,16 @@ def test_mixed_documents_repeat_rows_and_keep_columns(spark):
     assert mixing.mixed_documents(documents.limit(0)).count() == 0
 
 
+def test_a_column_can_give_the_quality(spark):
+    """Made-up scores; the lower half of the words comes from documents that score low."""
+    rows = [(i, "ten words " * 5, "rare" if i < 2000 else "full", (1.0 if i % 2 else 0.1) if i % 100 else None) for i in range(8000)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string, size double")
+    mixed = mixing.mixed_documents(documents, weights=(1.0, 1.0), max_epochs=3, weight="size")
+    often = {r.size: r["count"] for r in mixed.where("source = 'full'").groupBy("size").count().collect()}
+    assert often[1.0] > 2 * often[0.1] > 0
+    assert mixed.columns == documents.columns
+
+
 def test_better_documents_are_taken_more_often(spark):
     draws = spark.range(4000).select(mixing.draw(1, F.lit(1.0), F.col("id")).alias("good"), mixing.draw(1, F.lit(0.25), F.col("id"), F.lit(1)).alias("poor"))
     wins = draws.where("good < poor").count()
