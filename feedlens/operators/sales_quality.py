@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedlens.functions import sales_fields as S
 from feedlens.functions.text import fold_fully_udf, fold_udf
 from feedlens.operators.sales import classify_sales_lines, parse_sales, sales_by_city_year
+from feedlens.sources.storage import fresh_output_dir, write_table
 
 
 def sales_line_audit(lines: DataFrame) -> DataFrame:
@@ -114,9 +115,10 @@ def by_position(lines: DataFrame, span: int = 100_000) -> DataFrame:
 
 
 def lookalikes(lines: DataFrame) -> DataFrame:
-    """Files that have as many lines with the same values as another file, in any order."""
+    """Files that have as many lines with the same values as another file, in any order. Reads ``lines`` once."""
     h = F.xxhash64("value")
     totals = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("_n"), F.sum(h.cast("decimal(38,0)")).alias("_sum"), F.bit_xor(F.xxhash64(F.lit("lines"), "value")).alias("_xor"))
+    totals = write_table(totals, fresh_output_dir(lines.sparkSession, "file-contents"))
     shared = totals.groupBy("_n", "_sum", "_xor").count().where(F.col("count") > 1).drop("count")
     return totals.join(shared, ["_n", "_sum", "_xor"], "left_semi").select("file_name")
 
@@ -128,8 +130,13 @@ def sales_file_redeliveries(lines: DataFrame, files: DataFrame) -> DataFrame:
     (files without a delivery time last, then by file name in byte order). Every candidate is then
     checked line by line against its original, so a hash collision can never report a file whose
     content differs.
+
+    All lines are read twice: to find files that look alike, and to store those files' lines. The rest works on the stored ones.
     """
-    lines = by_position(lines.join(lookalikes(lines), "file_name", "left_semi"))
+    spark = lines.sparkSession
+    similar = lines.join(lookalikes(lines), "file_name", "left_semi")
+    similar = write_table(similar.select("file_name", "line_no", "value"), fresh_output_dir(spark, "similar-files"))
+    lines = write_table(by_position(similar), fresh_output_dir(spark, "similar-files-numbered"))
     fp = file_fingerprints(lines)
     delivered = files.select("file_name", "delivered_at").dropDuplicates(["file_name"])
     ranked = fp.join(delivered, "file_name", "left").withColumn(
