@@ -66,9 +66,10 @@ def _record(spark: SparkSession, root: str, batch_files: DataFrame, batch: int,
     """Commit batch ``batch`` as written by ``attempt``.
 
     Each ledger write goes to its own ``batch=k/attempt=<id>`` folder, so a write interrupted by a
-    crash (which leaves no committed files) never blocks the retry.
+    crash (which leaves no committed files) never blocks the retry. The names go to a single file, so they
+    appear all at once.
     """
-    batch_files.select("file_name").write.mode("errorifexists").parquet(f"{root}/ledger/batch={batch}/attempt={attempt}")
+    batch_files.select("file_name").coalesce(1).write.mode("errorifexists").parquet(f"{root}/ledger/batch={batch}/attempt={attempt}")
 
 
 def _committed(spark: SparkSession, root: str) -> DataFrame:
@@ -127,22 +128,21 @@ def stored_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_city_year_totals(spark: SparkSession, lines: DataFrame, files: DataFrame, root: str, max_batches: int | None = None) -> DataFrame:
-    """Merge each pending batch of files into a stored (city, year) totals table.
+    """Merge all pending batches of files into a stored (city, year) totals table.
 
-    Lines of pending files are parsed and reduced to totals per batch in one pass; each batch is then
-    merged into the previous version (update existing keys, insert new ones), and the result written
-    as a new version. Returns the final stored table.
+    Lines of pending files are parsed and reduced to totals in one pass, and merged into the previous version (update
+    existing keys, insert new ones). The result is written as one new version, and the files that it adds are committed
+    together under the number of the last batch. So a run rewrites the totals once, however many days are pending.
+    ``max_batches`` merges only that many. Returns the final stored table.
     """
     plan, batches = planned_files(spark, lines, files, root, max_batches)
     if batches:
-        sales = sales_ops.parse_sales(lines.join(plan, "file_name"), keep=("batch",)).where(F.col("year").isNotNull())
-        deltas = materialize(sales.groupBy("batch", "city", "year").agg(F.sum("price").alias("total")))
-    for batch in batches:
-        attempt = uuid.uuid4().hex
-        delta = deltas.where(F.col("batch") == batch).select("city", "year", "total")
-        merged = stored_totals(spark, root).unionByName(delta).groupBy("city", "year").agg(F.sum("total").alias("total"))
-        merged.write.mode("errorifexists").parquet(f"{root}/totals/batch={batch}/attempt={attempt}")
-        _record(spark, root, plan.where(F.col("batch") == batch), batch, attempt)
+        attempt, last = uuid.uuid4().hex, batches[-1]
+        sales = sales_ops.parse_sales(lines.join(plan.select("file_name"), "file_name", "left_semi")).where(F.col("year").isNotNull())
+        added = sales.groupBy("city", "year").agg(F.sum("price").alias("total"))
+        merged = stored_totals(spark, root).unionByName(added).groupBy("city", "year").agg(F.sum("total").alias("total"))
+        merged.write.mode("errorifexists").parquet(f"{root}/totals/batch={last}/attempt={attempt}")
+        _record(spark, root, plan, last, attempt)
     return stored_totals(spark, root)
 
 

@@ -61,6 +61,14 @@ def test_upsert_matches_totals_whatever_the_batching(spark, sf001):
     assert_same_rows(one_go.collect(), want)
 
 
+def test_a_run_rewrites_the_totals_once(spark, sf001):
+    lines, files, n_files = _feed(spark, sf001)
+    root = tempfile.mkdtemp(prefix="feedlens-upsert-")
+    incremental.upsert_city_year_totals(spark, lines, files, root, max_batches=1)
+    incremental.upsert_city_year_totals(spark, lines, files, root)
+    assert n_files > 2 and len(os.listdir(f"{root}/totals")) == len(os.listdir(f"{root}/ledger")) == 2
+
+
 def test_runs_parse_only_the_files_they_load(spark, sf001, monkeypatch):
     lines, files, _ = _feed(spark, sf001)
     parsed = []
