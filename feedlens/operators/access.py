@@ -334,11 +334,13 @@ def access_log_report(requests: DataFrame, n: int = 5) -> DataFrame:
     return stats_rows.unionByName(ips).unionByName(resources).unionByName(statuses)
 
 
-def sample_requests_by_status(requests: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+def sample_requests_by_status(requests: DataFrame, fraction: float = 0.01, seed: int = 17, lines: DataFrame | None = None) -> DataFrame:
     """Bernoulli sample: each parsed request is kept independently with probability ``fraction``.
 
     A hash of the seed, the request's position and its copy number decides, so the same seed and input give the
-    same rows however they are partitioned. Only positions delivered more than once are counted out.
+    same rows however they are partitioned. Requests at positions delivered more than once are all kept at first, and
+    drawn after their copies are counted. ``lines``, the log that the requests were parsed from, names these positions
+    without parsing.
     """
     rows = requests.select(*REQUEST_FIELDS)
     position = ["file_name", "line_no"]
@@ -346,12 +348,12 @@ def sample_requests_by_status(requests: DataFrame, fraction: float = 0.01, seed:
     def drawn(copy: Column) -> Column:
         return F.pmod(F.xxhash64(F.lit(seed), *position, copy), F.lit(1 << 40)) < int(fraction * (1 << 40))
 
-    repeated = rows.groupBy(*position).count().where(F.col("count") > 1).select(*[F.col(c).alias(f"_{c}") for c in position])
+    repeated = (rows if lines is None else lines).groupBy(*position).count().where(F.col("count") > 1).select(*[F.col(c).alias(f"_{c}") for c in position], F.lit(True).alias("_repeated"))
     same = F.col("file_name").eqNullSafe(F.col("_file_name")) & F.col("line_no").eqNullSafe(F.col("_line_no"))
-    once = rows.where(drawn(F.lit(1).cast("long"))).join(repeated, same, "left_anti")
-    copies = rows.join(repeated, same, "left_semi").groupBy(*REQUEST_FIELDS).agg(F.count(F.lit(1)).alias("_n"))
-    copies = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n")))).where(drawn(F.col("_copy")))
-    return once.unionByName(copies.select(*REQUEST_FIELDS))
+    one = F.lit(1).cast("long")
+    candidates = rows.join(repeated, same, "left").where(F.col("_repeated").isNotNull() | drawn(one))
+    copies = candidates.groupBy(*REQUEST_FIELDS).agg(F.count(F.lit(1)).alias("_n"))
+    return copies.withColumn("_copy", F.explode(F.sequence(one, F.col("_n")))).where(drawn(F.col("_copy"))).select(*REQUEST_FIELDS)
 
 
 def top_ips_per_day(timed: DataFrame, n: int = 5) -> DataFrame:

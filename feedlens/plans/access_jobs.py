@@ -82,7 +82,7 @@ def user_agent_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sample_requests_by_status(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    return ops.sample_requests_by_status(requests(spark, folder), fraction, seed)
+    return ops.sample_requests_by_status(requests(spark, folder), fraction, seed, access_feed(spark, folder))
 
 
 def top_ips_per_day(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:

@@ -106,29 +106,40 @@ class ResultTable:
 class AppendTable:
     """A table that grows by each micro-batch's new rows; rows whose ``keys`` are already stored are left out.
 
-    ``group`` is one of the keys; a batch is compared only with stored rows of its own groups. Batches are
-    committed like those of ``ResultTable``, so a replay adds nothing.
+    ``group`` is one of the keys. Rows are stored on ``SHELVES`` partitions by a hash of it, and a batch reads only the
+    keys on the shelves that its own rows go to. Batches are committed like those of ``ResultTable``, so a replay adds nothing.
     """
 
+    SHELVES = 256
+
     def __init__(self, root: str, schema: T.StructType, keys: list[str], group: str):
         self.root, self.schema, self.keys, self.group = root.rstrip("/"), schema, keys, group
 
-    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+    def shelved(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """Stored rows with their ``shelf``, of all batches or of those before one."""
         attempts = _committed_attempts(spark, self.root)
         paths = [f"{self.root}/epoch={e:020d}/attempt={a}" for e, a in sorted(attempts.items()) if before is None or e < before]
-        return spark.read.schema(self.schema).parquet(*paths) if paths else spark.createDataFrame([], self.schema)
+        shelved = T.StructType([*self.schema.fields, T.StructField("shelf", T.IntegerType())])
+        if not paths:
+            return spark.createDataFrame([], shelved)
+        return spark.read.schema(shelved).option("basePath", self.root).parquet(*paths).select(*shelved.names)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self.shelved(spark).drop("shelf")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """foreachBatch callback: append what isn't stored yet."""
         spark = batch.sparkSession
-        new = batch.dropDuplicates(self.keys)
-        groups = batch.select(F.col(self.group).alias("_group")).distinct()
-        stored = self.read(spark, before=batch_id).select(*[F.col(k).alias(f"_{k}") for k in self.keys])
-        stored = stored.join(groups, F.col(f"_{self.group}").eqNullSafe(F.col("_group")), "left_semi")
+        shelf = F.pmod(F.xxhash64(self.group), F.lit(self.SHELVES)).cast("int")
+        new = batch.dropDuplicates(self.keys).withColumn("shelf", shelf)
+        touched = [r.shelf for r in batch.select(shelf.alias("shelf")).distinct().collect()]
+        stored = self.shelved(spark, before=batch_id).where(F.col("shelf").isin(touched))
+        stored = stored.select(*[F.col(k).alias(f"_{k}") for k in self.keys])
         known = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in self.keys])
         attempt = uuid.uuid4().hex
         folder = f"{self.root}/epoch={batch_id:020d}"
-        new.join(stored, known, "left_anti").write.mode("errorifexists").parquet(f"{folder}/attempt={attempt}")
+        rows = new.join(stored, known, "left_anti").hint("rebalance", "shelf")  # few files for each shelf
+        rows.write.mode("errorifexists").partitionBy("shelf").parquet(f"{folder}/attempt={attempt}")
         write_marker(spark, f"{folder}/_COMMITTED_{attempt}")
 
 

@@ -28,6 +28,7 @@ def test_ingest_keeps_every_record_when_files_arrive_newest_first(spark, sf001,
         jobs.access_ingest_stream(spark, landing, out, checkpoint)
     stored = AppendTable(out, jobs.INGESTED, ["file_name", "line_no"], "file_name").read(spark)
     assert stored.count() == stored.select("file_name", "line_no").distinct().count() == want
+    assert stored.columns == jobs.INGESTED.names
 
 
 def test_sample_is_the_same_for_any_partitions(spark, sf001):
@@ -35,6 +36,8 @@ def test_sample_is_the_same_for_any_partitions(spark, sf001):
     one, many = [Counter(map(tuple, access.sample_requests_by_status(requests.repartition(n)).collect())) for n in (1, 7)]
     assert one == many and 80 < one.total() < 190
     assert access.sample_requests_by_status(requests, fraction=1.0).count() == requests.count()
+    raw = spark.read.parquet(f"{sf001}/access_feed.parquet")
+    assert Counter(map(tuple, access.sample_requests_by_status(requests, lines=raw).collect())) == one
 
 
 def test_redeliveries_by_order_of_lines(spark):
