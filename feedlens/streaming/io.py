@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlens.sources.storage import names_in, path_exists, write_marker
+from feedlens.sources.storage import is_folder, names_in, path_exists, write_marker
 
 
 def stream_table(
@@ -29,7 +29,13 @@ def stream_table(
     name_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A streaming DataFrame over the Parquet files in ``folder`` whose names match ``name_glob``."""
+    """A streaming DataFrame over the Parquet files in ``folder`` whose names match ``name_glob``.
+
+    If ``name_glob`` is the name of a folder there, such as a table stored in several files, all files in it are read.
+    """
+    table = f"{folder.rstrip('/')}/{name_glob}"
+    if is_folder(spark, table):
+        folder, name_glob = table, "*"
     reader = spark.readStream.schema(schema).option("pathGlobFilter", name_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -156,4 +162,4 @@ def read_file_sink(spark: SparkSession, path: str, schema: T.StructType) -> Data
     """Rows committed by a Parquet file sink (its metadata log hides files of failed batches)."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(path)  # without rows there is no file to take a schema from
